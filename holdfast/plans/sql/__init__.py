@@ -16,7 +16,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def _expand(text: str, seen: tuple[str, ...] = ()) -> str:
+def _expand(text: str, seen: set[str]) -> str:
     lines = []
     for line in text.splitlines():
         stripped = line.strip()
@@ -24,8 +24,9 @@ def _expand(text: str, seen: tuple[str, ...] = ()) -> str:
             name = stripped[4:].strip()
             if name in seen:
                 continue
+            seen.add(name)
             fragment = (_HERE / f"_{name}.sql").read_text()
-            lines.append(_expand(fragment, seen + (name,)))
+            lines.append(_expand(fragment, seen))
         else:
             lines.append(line)
     return "\n".join(lines)
@@ -33,7 +34,7 @@ def _expand(text: str, seen: tuple[str, ...] = ()) -> str:
 
 def statement(name: str, as_of: dt.date | str = "2026-12-31") -> str:
     """The DuckDB statement for job ``name`` at valuation date ``as_of``."""
-    text = _expand((_HERE / f"{name}.sql").read_text())
+    text = _expand((_HERE / f"{name}.sql").read_text(), set())
     return text.replace("{as_of}", str(as_of))
 
 
