@@ -26,7 +26,10 @@ QUOTE_KEYS = ("symbol",)
 FX_KEYS = ("from_currency", "to_currency")
 
 
-def _date_lit(value: dt.date | str) -> Column:
+def _date_lit(value: dt.date | str | Column) -> Column:
+    """A date literal, or the column itself when a per-row date is given."""
+    if isinstance(value, Column):
+        return value
     return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(value))
 
 
