@@ -81,15 +81,15 @@ def expand_lot_days(trades: DataFrame, as_of: dt.date | str) -> DataFrame:
     )
 
 
-def daily_positions(trades: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """Per symbol and calendar day from its first lot to ``as_of``: units, local
-    cost, base cost and rate weight summed over the lots bought so far.
+def lot_day_sums(trades: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Per symbol and purchase date: summed units, costs and rate weights of
+    the lots held at ``as_of``, and the day's smallest currency code.
 
-    ``currency`` is the currency of the symbol's earliest lot, ties going to the
-    smallest code. Repeated ledger rows count once each.
+    Sums from separate batches of lots add up, so these rows can be kept and
+    combined incrementally.
     """
     costs = lot_cost_columns()
-    per_day = (
+    return (
         held_lots(trades, as_of)
         .groupBy("symbol", F.col("date_bought").alias("date"))
         .agg(
@@ -100,6 +100,23 @@ def daily_positions(trades: DataFrame, as_of: dt.date | str) -> DataFrame:
             F.min("currency").alias("day_currency"),
         )
     )
+
+
+def combine_day_sums(day_sums: DataFrame) -> DataFrame:
+    """Add up day sums that repeat a (symbol, date)."""
+    return day_sums.groupBy("symbol", "date").agg(
+        F.sum("units").alias("units"),
+        F.sum("local_cost").alias("local_cost"),
+        F.sum("base_cost").alias("base_cost"),
+        F.sum("rate_weight").alias("rate_weight"),
+        F.min("day_currency").alias("day_currency"),
+    )
+
+
+def positions_from_day_sums(per_day: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Daily positions from per-(symbol, purchase date) sums: running sums
+    along each symbol's purchase dates, each exploded to the day before the
+    next purchase (``as_of`` for the last)."""
     w = Window.partitionBy("symbol").orderBy("date")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     next_purchase = F.lead("date").over(w)
@@ -125,6 +142,16 @@ def daily_positions(trades: DataFrame, as_of: dt.date | str) -> DataFrame:
     )
 
 
+def daily_positions(trades: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Per symbol and calendar day from its first lot to ``as_of``: units, local
+    cost, base cost and rate weight summed over the lots bought so far.
+
+    ``currency`` is the currency of the symbol's earliest lot, ties going to the
+    smallest code. Repeated ledger rows count once each.
+    """
+    return positions_from_day_sums(lot_day_sums(trades, as_of), as_of)
+
+
 def average_costs(positions: DataFrame) -> DataFrame:
     """Unit-weighted averages per position row: buy price = base cost / units,
     purchase rate = rate weight / units; null when units are zero."""

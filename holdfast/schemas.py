@@ -142,6 +142,68 @@ DAILY_RESULT = TableSpec(
     date_column="date",
 )
 
+QUOTE_BARS = TableSpec(
+    "silver",
+    "quote_bars",
+    _schema(
+        ("symbol", S),
+        ("date", D),
+        ("open", MONEY),
+        ("high", MONEY),
+        ("low", MONEY),
+        ("close", MONEY),
+        ("volume", T.LongType()),
+        ("ingest_date", D),
+    ),
+    ("symbol", "date"),
+    partition_by=("year",),
+    date_column="date",
+)
+FX_BARS = TableSpec(
+    "silver",
+    "fx_bars",
+    _schema(
+        ("from_currency", S),
+        ("to_currency", S),
+        ("date", D),
+        ("open", RATE),
+        ("high", RATE),
+        ("low", RATE),
+        ("close", RATE),
+        ("ingest_date", D),
+    ),
+    ("from_currency", "to_currency", "date"),
+    partition_by=("year",),
+    date_column="date",
+)
+POSITIONS = TableSpec(
+    "gold",
+    "daily_positions",
+    _schema(
+        ("symbol", S),
+        ("date", D),
+        ("currency", S),
+        ("units", T.DecimalType(30, 10)),
+        ("local_cost", T.DecimalType(38, 10)),
+        ("base_cost", T.DecimalType(38, 10)),
+        ("rate_weight", T.DecimalType(38, 10)),
+    ),
+    ("symbol", "date"),
+    partition_by=("year",),
+    date_column="date",
+)
+INGEST_HEALTH = TableSpec(
+    "bronze",
+    "ingest_health",
+    _schema(
+        ("ingest_date", D),
+        ("requests", T.LongType()),
+        ("ok", T.LongType()),
+        ("rate_limited", T.LongType()),
+    ),
+    ("ingest_date",),
+)
+
 STORED_TABLES = (INSTRUMENTS, LISTINGS, EXCHANGES, PRICES, TRADES, FX_RATES, DAILY_RESULT)
 
 # Declared schemas of the raw input tables, used to check delivered files.

@@ -4,9 +4,10 @@ A table lives at ``<root>/<layer>/<name>``. Tables with a date key are
 partitioned by its year, so a merge only rewrites the years a batch touches.
 
 Merging is single-writer and not atomic across partitions (weaker than a
-transactional table format): merged partitions are first written to a staging
-folder and then replace the table's partitions from there, so a job never
-overwrites files it is still reading. Each stored row carries ``id``, the hex
+transactional table format). A job never overwrites files it is still
+reading: merged year partitions go through Spark's dynamic partition
+overwrite, which stages them and swaps them in at commit, and unpartitioned
+tables are written to a staging folder first and copied over from there. Each stored row carries ``id``, the hex
 hash of its key.
 """
 
@@ -94,10 +95,16 @@ class TableStore:
             touched = rows.select(*writer_partitions).distinct()
             existing = existing.join(touched, writer_partitions, "left_semi")
         merged = upsert(existing, rows, list(spec.keys))
+        if writer_partitions:
+            # Dynamic partition overwrite writes the touched partitions to
+            # Spark's own staging folder and swaps them in at job commit, after
+            # every task has finished reading the old files.
+            self._write(merged, target, writer_partitions, dynamic=True)
+            return
         staging = f"{self.root}/_staging/{spec.name}-{uuid.uuid4().hex[:12]}"
         self._write(merged, staging, writer_partitions, dynamic=False)
         staged = self.spark.read.schema(self._stored_schema(spec)).parquet(staging)
-        self._write(staged, target, writer_partitions, dynamic=bool(writer_partitions))
+        self._write(staged, target, writer_partitions, dynamic=False)
         remove_own_folder(self.spark, staging)
 
     def _write(self, df: DataFrame, path: str, partitions: list[str], dynamic: bool) -> None:

@@ -63,6 +63,14 @@ def assert_same_rows(
     assert actual_cols == columns, f"columns differ: {actual_cols} vs {columns}"
     actual = [tuple(r) for r in spark_df.collect()]
     assert len(actual) == len(expected), f"{name}: {len(actual)} rows vs {len(expected)} expected"
+    if not keys and len(actual) == 1:
+        bad = [
+            (col, a, b)
+            for col, a, b in zip(columns, actual[0], expected[0])
+            if not _close(_norm(a, rel_tol), _norm(b, rel_tol), rel_tol, abs_tol)
+        ]
+        assert not bad, f"{name}: single row differs: {bad}"
+        return 1
     if not keys:
         norm = lambda rows: Counter(tuple(_norm(v, rel_tol) for v in r) for r in rows)
         assert norm(actual) == norm(expected), f"{name}: rows differ"

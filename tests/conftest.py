@@ -24,7 +24,12 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="holdfast-tests", shuffle_partitions=8)
+    session = build_session(
+        "local[4]",
+        app_name="holdfast-tests",
+        shuffle_partitions=8,
+        conf={"spark.driver.memory": "6g"},
+    )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="holdfast-ckpt-"))
