@@ -14,6 +14,7 @@ def join_bounded(
     on: Sequence[str],
     how: str,
     broadcast_max_rows: int,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Join ``right`` into ``left``, broadcasting ``right`` only when it is
     proven small.
@@ -22,8 +23,11 @@ def join_bounded(
     holds at most ``broadcast_max_rows`` rows and joined by a shuffle join
     otherwise. Use it for dimension-like inputs whose size is bounded by a
     domain (currencies x days, exchanges, instruments) rather than by the
-    fact data.
+    fact data. A caller that has already checked the size passes
+    ``broadcast`` to skip the count.
     """
-    if right.count() <= broadcast_max_rows:
+    if broadcast is None:
+        broadcast = right.count() <= broadcast_max_rows
+    if broadcast:
         right = F.broadcast(right)
     return left.join(right, list(on), how)

@@ -40,15 +40,19 @@ def upsert(
     batch: DataFrame,
     keys: Sequence[str],
     order_by: str | Sequence[str] | None = None,
+    batch_is_reduced: bool = False,
 ) -> DataFrame:
     """Replace existing rows whose key is in the batch, whole, and insert the
-    rest; nothing is deleted. Keys compare null-safe.
+    rest; nothing is deleted. Keys compare null-safe. ``batch_is_reduced``
+    states that the batch already holds one row per key.
 
     Both sides are shuffled on the key once (sort-merge anti join); the batch
     is not assumed small.
     """
     keys = list(keys)
-    batch = reduce_batch(batch.select(*existing.columns), keys, order_by)
+    batch = batch.select(*existing.columns)
+    if not batch_is_reduced:
+        batch = reduce_batch(batch, keys, order_by)
     batch_keys = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
     condition = reduce(
         lambda a, b: a & b, [existing[k].eqNullSafe(batch_keys[f"_k_{k}"]) for k in keys]

@@ -32,20 +32,24 @@ def attach_fx(
     fx_rates: DataFrame,
     base: str = "EUR",
     broadcast_max_rows: int = FX_BROADCAST_MAX_ROWS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Add ``currency_exchange_rate``: the dense close of (currency, ``base``)
     on the position's date, or 1 when there is none.
 
     Only pairs into ``base`` take part, so a second target currency cannot
     duplicate positions. Base-currency positions, days before a pair's first
-    rate and unknown currencies all get 1.
+    rate and unknown currencies all get 1. ``broadcast`` gives a size decision
+    the caller has already made; otherwise the rates are counted first.
     """
     rates = fx_rates.where(F.col("to_currency") == F.lit(base)).select(
         F.col("from_currency").alias("currency"),
         "date",
         F.col("close").alias("_fx_close"),
     )
-    joined = join_bounded(positions, rates, ["currency", "date"], "left", broadcast_max_rows)
+    joined = join_bounded(
+        positions, rates, ["currency", "date"], "left", broadcast_max_rows, broadcast
+    )
     rate = F.coalesce(F.col("_fx_close"), F.lit(1).cast("decimal(38,19)"))
     return joined.withColumn("currency_exchange_rate", rate.cast("decimal(38,19)")).drop(
         "_fx_close"
@@ -98,6 +102,7 @@ def daily_result(
     fx_rates: DataFrame,
     as_of: dt.date | str,
     base: str = "EUR",
+    broadcast_rates: bool | None = None,
 ) -> DataFrame:
     """The daily result fact: one row per held symbol per calendar day from its
     first lot through ``as_of``, valued and with profit split into price and
@@ -107,7 +112,13 @@ def daily_result(
     :func:`holdfast.operators.timeseries.densify_quotes` and ``densify_fx``).
     """
     positions = daily_positions(trades, as_of)
-    valued = profit_decomposition(attach_price(attach_fx(positions, fx_rates, base), prices))
+    with_rates = attach_fx(positions, fx_rates, base, broadcast=broadcast_rates)
+    valued = profit_decomposition(attach_price(with_rates, prices))
+    return fact_columns(valued)
+
+
+def fact_columns(valued: DataFrame) -> DataFrame:
+    """The fact's 14 columns from valued positions, money as decimal(20,10)."""
     money = "decimal(20,10)"
     return valued.select(
         fact_date_id("date").alias("date_id"),

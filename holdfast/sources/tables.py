@@ -65,11 +65,14 @@ class TableStore:
         stored = self.spark.read.schema(self._stored_schema(spec)).parquet(self.path(spec))
         return stored.select(*columns)
 
-    def _prepare(self, batch: DataFrame, spec: TableSpec, order_by) -> DataFrame:
+    def _prepare(self, batch: DataFrame, spec: TableSpec, order_by, unique_keys: bool) -> DataFrame:
         orders = [order_by] if isinstance(order_by, str) else list(order_by or ())
         extra = [c for c in orders if c not in spec.columns]
         typed = _conform_keep(batch, spec, extra)
-        reduced = reduce_batch(typed, list(spec.keys), order_by).select(*spec.columns)
+        if unique_keys and not order_by:
+            reduced = typed.select(*spec.columns)
+        else:
+            reduced = reduce_batch(typed, list(spec.keys), order_by).select(*spec.columns)
         return reduced.select(hash_key(reduced, spec.keys, self.hash_algo).alias("id"), *spec.columns)
 
     def _with_partitions(self, df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -78,13 +81,18 @@ class TableStore:
         return df
 
     def merge(
-        self, batch: DataFrame, spec: TableSpec, order_by: str | Sequence[str] | None = None
+        self,
+        batch: DataFrame,
+        spec: TableSpec,
+        order_by: str | Sequence[str] | None = None,
+        unique_keys: bool = False,
     ) -> None:
         """Upsert ``batch`` into the table: rows with a stored key are replaced
         whole, new keys are inserted, nothing is deleted. Merging the same batch
         again changes nothing. Repeated keys in the batch need ``order_by``
-        (the greatest value wins) and raise otherwise."""
-        rows = self._with_partitions(self._prepare(batch, spec, order_by), spec)
+        (the greatest value wins) and raise otherwise; ``unique_keys`` skips
+        that check for batches that hold one row per key by construction."""
+        rows = self._with_partitions(self._prepare(batch, spec, order_by, unique_keys), spec)
         writer_partitions = list(spec.partition_by)
         target = self.path(spec)
         if not self.exists(spec):
@@ -94,7 +102,7 @@ class TableStore:
         if writer_partitions:
             touched = rows.select(*writer_partitions).distinct()
             existing = existing.join(touched, writer_partitions, "left_semi")
-        merged = upsert(existing, rows, list(spec.keys))
+        merged = upsert(existing, rows, list(spec.keys), batch_is_reduced=True)
         if writer_partitions:
             # Dynamic partition overwrite writes the touched partitions to
             # Spark's own staging folder and swaps them in at job commit, after
