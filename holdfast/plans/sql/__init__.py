@@ -20,6 +20,9 @@ def _expand(text: str, seen: set[str]) -> str:
     lines = []
     for line in text.splitlines():
         stripped = line.strip()
+        if stripped.startswith("--! "):
+            seen.add(stripped[4:].strip())
+            continue
         if stripped.startswith("--@ "):
             name = stripped[4:].strip()
             if name in seen:
@@ -34,8 +37,13 @@ def _expand(text: str, seen: set[str]) -> str:
 
 def statement(name: str, as_of: dt.date | str = "2026-12-31") -> str:
     """The DuckDB statement for job ``name`` at valuation date ``as_of``."""
-    text = _expand((_HERE / f"{name}.sql").read_text(), set())
-    return text.replace("{as_of}", str(as_of))
+    source = (_HERE / f"{name}.sql").read_text()
+    first = source.splitlines()[0] if source else ""
+    if first.startswith("--as_of:"):
+        expression = first[len("--as_of:"):].strip()
+    else:
+        expression = f"DATE '{as_of}'"
+    return _expand(source, set()).replace("{as_of}", expression)
 
 
 def available() -> list[str]:

@@ -1,4 +1,4 @@
 calendar AS (
-    SELECT CAST(unnest(generate_series(DATE '{as_of}',
-        make_date(year(DATE '{as_of}') + 20, 12, 31), INTERVAL 1 DAY)) AS DATE) AS date
+    SELECT CAST(unnest(generate_series({as_of},
+        make_date(year({as_of}) + 20, 12, 31), INTERVAL 1 DAY)) AS DATE) AS date
 ),

@@ -1,18 +1,11 @@
-fx_bars AS (
-    SELECT from_currency, to_currency, date, open, high, low, close
-    FROM (
-        SELECT f.*, row_number() OVER (
-            PARTITION BY from_currency, to_currency, date ORDER BY ingest_date DESC) AS rn
-        FROM fx_quotes f
-    ) WHERE rn = 1 AND date <= DATE '{as_of}'
-),
+--@ fx_bars
 fx_start AS (
     SELECT from_currency, to_currency, min(date) AS f FROM fx_bars
     WHERE close IS NOT NULL GROUP BY ALL
 ),
 fx_spine AS (
     SELECT from_currency, to_currency,
-        CAST(unnest(generate_series(f, DATE '{as_of}', INTERVAL 1 DAY)) AS DATE) AS date
+        CAST(unnest(generate_series(f, {as_of}, INTERVAL 1 DAY)) AS DATE) AS date
     FROM fx_start
 ),
 dense_fx AS (

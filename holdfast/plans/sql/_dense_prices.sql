@@ -1,11 +1,11 @@
 --@ bars
 price_start AS (
     SELECT symbol, min(date) AS f FROM bars
-    WHERE close IS NOT NULL AND date <= DATE '{as_of}'
+    WHERE close IS NOT NULL AND date <= {as_of}
     GROUP BY symbol
 ),
 price_spine AS (
-    SELECT symbol, CAST(unnest(generate_series(f, DATE '{as_of}', INTERVAL 1 DAY)) AS DATE) AS date
+    SELECT symbol, CAST(unnest(generate_series(f, {as_of}, INTERVAL 1 DAY)) AS DATE) AS date
     FROM price_start
 ),
 dense_prices AS (

@@ -1,5 +1,5 @@
 lots AS (
-    SELECT * FROM trades WHERE date_bought <= DATE '{as_of}'
+    SELECT * FROM trades WHERE date_bought <= {as_of}
 ),
 lot_day_sums AS (
     SELECT symbol, date_bought,
@@ -23,7 +23,7 @@ first_currency AS (
 ),
 holding_days AS (
     SELECT symbol,
-        CAST(unnest(generate_series(min(date_bought), DATE '{as_of}', INTERVAL 1 DAY)) AS DATE) AS date
+        CAST(unnest(generate_series(min(date_bought), {as_of}, INTERVAL 1 DAY)) AS DATE) AS date
     FROM lots GROUP BY symbol
 ),
 positions AS (
