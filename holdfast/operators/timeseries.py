@@ -212,6 +212,21 @@ def densify_quotes(quotes: DataFrame, as_of: dt.date | str) -> DataFrame:
     return densify(bars, as_of, QUOTE_KEYS, PRICE_COLUMNS, volume_column="volume")
 
 
+def densify_closes(quotes: DataFrame, as_of: dt.date | str, keys: Sequence[str] = QUOTE_KEYS) -> DataFrame:
+    """Gap-free daily close per series: the ``close`` column of
+    :func:`densify_quotes` (or ``densify_fx`` with the pair keys).
+
+    Each column is filled on its own, so the closes do not depend on the
+    other prices; resolving and filling only the close reads and shuffles a
+    third of the data valuation and growth measures would otherwise move.
+    """
+    cols = [*keys, "date", "close", "ingest_date"]
+    bars = latest_per_key(
+        _bounded(_with_ingest(quotes), as_of).select(*cols), [*keys, "date"], "ingest_date"
+    )
+    return densify(bars, as_of, keys, ("close",))
+
+
 def densify_fx(fx_quotes: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Gap-free daily OHLC per currency pair from raw deliveries."""
     bars = latest_fx_per_day(_bounded(_with_ingest(fx_quotes), as_of))

@@ -29,6 +29,10 @@ def _dense(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) ->
     return ts.densify_quotes(_quotes(spark, data_dir), as_of)
 
 
+def _closes(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    return ts.densify_closes(_quotes(spark, data_dir), as_of)
+
+
 def latest_quote_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest delivered bar per symbol and date."""
     return ts.latest_quote_per_day(_quotes(spark, data_dir))
@@ -84,27 +88,27 @@ def add_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_window(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Dense closes of the trailing five years ending at as_of."""
-    return ts.trailing_window(_dense(spark, data_dir, as_of), as_of).select("symbol", "date", "close")
+    return ts.trailing_window(_closes(spark, data_dir, as_of), as_of).select("symbol", "date", "close")
 
 
 def price_history(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Close per symbol and date over the trailing five years, for the price chart."""
-    return ms.price_history(_dense(spark, data_dir, as_of), as_of)
+    return ms.price_history(_closes(spark, data_dir, as_of), as_of)
 
 
 def distinct_symbols(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Symbols with a dense price series."""
-    return ms.distinct_symbols(_dense(spark, data_dir, as_of))
+    return ms.distinct_symbols(_closes(spark, data_dir, as_of))
 
 
 def boundary_values(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Pooled close on the first and last priced dates."""
-    return ms.boundary_values(_dense(spark, data_dir, as_of))
+    return ms.boundary_values(_closes(spark, data_dir, as_of))
 
 
 def lookback_values(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Pooled close six months and five years before the latest date."""
-    return ms.lookback_values(_dense(spark, data_dir, as_of))
+    return ms.lookback_values(_closes(spark, data_dir, as_of))
 
 
 def asof_close(spark: SparkSession, data_dir: str, target: dt.date = ASOF_TARGET) -> DataFrame:
@@ -115,17 +119,17 @@ def asof_close(spark: SparkSession, data_dir: str, target: dt.date = ASOF_TARGET
 
 def cagr_all_time(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """All-time compound growth per symbol."""
-    return ms.cagr_all_time(_dense(spark, data_dir, as_of))
+    return ms.cagr_all_time(_closes(spark, data_dir, as_of))
 
 
 def cagr_trailing(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """One-year and five-year compound growth per symbol."""
-    return ms.cagr_trailing(_dense(spark, data_dir, as_of))
+    return ms.cagr_trailing(_closes(spark, data_dir, as_of))
 
 
 def cagr_pooled(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Growth rates of all symbols pooled."""
-    return ms.cagr_pooled(_dense(spark, data_dir, as_of))
+    return ms.cagr_pooled(_closes(spark, data_dir, as_of))
 
 
 def percent_label(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
@@ -135,4 +139,4 @@ def percent_label(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS
 
 def options_overview(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Per-symbol growth cards with labels."""
-    return ms.options_overview(_dense(spark, data_dir, as_of))
+    return ms.options_overview(_closes(spark, data_dir, as_of))

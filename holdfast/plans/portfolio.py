@@ -25,14 +25,22 @@ def dense_fx(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF)
     return ts.densify_fx(read_input(spark, data_dir, "fx_quotes"), as_of)
 
 
+def dense_closes(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    return ts.densify_closes(read_input(spark, data_dir, "quotes"), as_of)
+
+
+def dense_fx_closes(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    return ts.densify_closes(read_input(spark, data_dir, "fx_quotes"), as_of, ts.FX_KEYS)
+
+
 def daily_result(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Value every held symbol on every calendar day and split its unrealized
     profit into a price part and a currency part."""
     trades = read_input(spark, data_dir, "trades")
     return val.daily_result(
         trades,
-        dense_prices(spark, data_dir, as_of),
-        dense_fx(spark, data_dir, as_of),
+        dense_closes(spark, data_dir, as_of),
+        dense_fx_closes(spark, data_dir, as_of),
         as_of,
         BASE_CURRENCY,
     )
@@ -65,7 +73,7 @@ def average_costs(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS
 def attach_fx(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Daily positions with the day's rate into the base currency."""
     positions = daily_positions(spark, data_dir, as_of)
-    return val.attach_fx(positions, dense_fx(spark, data_dir, as_of), BASE_CURRENCY).select(
+    return val.attach_fx(positions, dense_fx_closes(spark, data_dir, as_of), BASE_CURRENCY).select(
         "symbol", "date", "currency", "currency_exchange_rate"
     )
 
@@ -73,7 +81,7 @@ def attach_fx(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF)
 def attach_price(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Daily positions with the symbol's dense close."""
     positions = daily_positions(spark, data_dir, as_of)
-    return val.attach_price(positions, dense_prices(spark, data_dir, as_of)).select(
+    return val.attach_price(positions, dense_closes(spark, data_dir, as_of)).select(
         "symbol", "date", "value_single_io"
     )
 
@@ -82,8 +90,8 @@ def profit_decomposition(spark: SparkSession, data_dir: str, as_of: dt.date = RE
     """Value and price, currency and total profit of every daily position."""
     positions = daily_positions(spark, data_dir, as_of)
     valued = val.attach_price(
-        val.attach_fx(positions, dense_fx(spark, data_dir, as_of), BASE_CURRENCY),
-        dense_prices(spark, data_dir, as_of),
+        val.attach_fx(positions, dense_fx_closes(spark, data_dir, as_of), BASE_CURRENCY),
+        dense_closes(spark, data_dir, as_of),
     )
     money = "decimal(20,10)"
     return val.profit_decomposition(valued).select(
@@ -131,7 +139,7 @@ def forecast_horizon(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT
 
 def forecast_horizon_cagr(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Twenty-year value at the rounded pooled five-year growth rate."""
-    return fc.forecast_horizon_cagr(_facts(spark, data_dir, as_of), dense_prices(spark, data_dir, as_of))
+    return fc.forecast_horizon_cagr(_facts(spark, data_dir, as_of), dense_closes(spark, data_dir, as_of))
 
 
 def forecast_curve(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
@@ -144,13 +152,13 @@ def forecast_curve_cagr(spark: SparkSession, data_dir: str, as_of: dt.date = REP
     """Daily forecast after the last fact date at the rounded pooled rate."""
     calendar = cal.dim_date(spark, as_of)
     return fc.forecast_curve_cagr(
-        _facts(spark, data_dir, as_of), dense_prices(spark, data_dir, as_of), calendar
+        _facts(spark, data_dir, as_of), dense_closes(spark, data_dir, as_of), calendar
     )
 
 
 def future_value_by_symbol(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Twenty-year forecasts per symbol at 5%, 7% and the pooled rate."""
-    return fc.future_value_by_symbol(_facts(spark, data_dir, as_of), dense_prices(spark, data_dir, as_of))
+    return fc.future_value_by_symbol(_facts(spark, data_dir, as_of), dense_closes(spark, data_dir, as_of))
 
 
 def date_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +169,7 @@ def date_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 def portfolio_measures_snapshot(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Every scalar report measure of the whole portfolio in one row."""
     facts = _facts(spark, data_dir, as_of)
-    prices = dense_prices(spark, data_dir, as_of)
+    prices = dense_closes(spark, data_dir, as_of)
     bounds = ms.boundary_values(prices).select(F.struct("*")).scalar()
     back = ms.lookback_values(prices).select(F.struct("*")).scalar()
     pooled = ms.cagr_pooled(prices).select(F.struct("*")).scalar()
