@@ -18,18 +18,22 @@ from holdfast.sources.inputs import read_input
 
 
 def dense_prices(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    """Gap-free daily OHLCV per symbol of a data folder."""
     return ts.densify_quotes(read_input(spark, data_dir, "quotes"), as_of)
 
 
 def dense_fx(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    """Gap-free daily OHLC per currency pair of a data folder."""
     return ts.densify_fx(read_input(spark, data_dir, "fx_quotes"), as_of)
 
 
 def dense_closes(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    """Gap-free daily close per symbol: all that valuation and growth read."""
     return ts.densify_closes(read_input(spark, data_dir, "quotes"), as_of)
 
 
 def dense_fx_closes(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    """Gap-free daily close per currency pair."""
     return ts.densify_closes(read_input(spark, data_dir, "fx_quotes"), as_of, ts.FX_KEYS)
 
 
