@@ -170,3 +170,12 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         component.alias("component_id"),
         F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept"),
     )
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The rows of ``docs`` that are the first of their group.
+
+    Rows with a null id stay, and rows that share an id stay or go together.
+    """
+    dropped = near_duplicates(docs, percent).where("not kept and doc_id is not null").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

@@ -195,3 +195,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROW
 
     # Declared nondeterministic so that a filter on the score does not compute it twice.
     return F.arrow_udf(score, "double").asNondeterministic()
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
+    """The rows of ``docs`` whose probability of good quality is ``threshold`` at least."""
+    score = fit_quality(docs, labels)
+    scored = docs.select(F.struct(*docs.columns).alias("doc"), score("text").alias("score"))
+    return scored.where(F.col("score") >= threshold).select("doc.*")

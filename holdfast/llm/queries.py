@@ -8,15 +8,26 @@ from pyspark.sql import functions as F
 from holdfast.llm.decontamination import find_contamination
 from holdfast.llm.fertility import fertility_verdicts
 from holdfast.llm.license_notices import scan_licenses
+from holdfast.llm.line_alignment import remove_shared_passages
+from holdfast.llm.mixing import mix_sources
 from holdfast.llm.near_duplicates import near_duplicates
+from holdfast.llm.personal_data import RULES, find_personal_data, joined
 from holdfast.llm.quality import fit_quality, held_out
 from holdfast.llm.steps import Steps
 from holdfast.llm.token_files import read_token_files, write_token_files
+from holdfast.llm.url_rules import judge_urls
 from holdfast.llm.vocabularies import tokenizer_file
 
 #: Documents whose probability of good quality is lower are rejected.
 QUALITY_THRESHOLD = 0.3
 END_ID = 2
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,3 +68,33 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near-duplicates of every document."""
     return near_duplicates(table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict of the URL rules on every page."""
+    rules = spark.createDataFrame(URL_RULES, "action string, host string, path string")
+    return judge_urls(table(spark, data_dir, "pages"), rules)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as often as the mixture of sources reads it, with its place."""
+    mixed = mix_sources(table(spark, data_dir, "documents"))
+    return mixed.select("doc.doc_id", "doc.source", "drawn.*")
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that earlier documents have."""
+    docs = remove_shared_passages(table(spark, data_dir, "documents"))
+    return docs.select("doc_id", "text", F.size("shared.lines").alias("n_removed_lines"), "shared.lines", "shared.earlier")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = find_personal_data(table(spark, data_dir, "documents"))
+    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long") for kind in RULES]
+    return found.select(
+        "doc.doc_id",
+        *(count.alias(f"n_{kind}") for kind, count in zip(RULES, counts)),
+        F.sha2(joined(F.col("base")), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
