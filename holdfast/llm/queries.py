@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.decontamination import find_contamination
@@ -91,10 +91,13 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     found = find_personal_data(table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long") for kind in RULES]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
+
     return found.select(
         "doc.doc_id",
-        *(count.alias(f"n_{kind}") for kind, count in zip(RULES, counts)),
+        *(count(kind).alias(f"n_{kind}") for kind in RULES),
         F.sha2(joined(F.col("base")), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
     )
