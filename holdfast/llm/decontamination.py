@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.words import as_bytes, plain_words
+from holdfast.llm.words import as_bytes, in_parts, plain_words
 
 WINDOW = 10
 MAX_ITEM_BYTES = 50_000_000
@@ -177,6 +177,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
         "n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, "
         "longest_match long, items array<string>"
     )
+    @in_parts
     def scan(texts: pa.Array) -> pa.Array:
         rows = []
         for text in as_bytes(texts):
@@ -237,7 +238,7 @@ def remove_contamination(
         return pa.StructArray.from_arrays(arrays, names=["coverage", "clean"])
 
     # Declared nondeterministic so that the filter below is not evaluated apart.
-    clean = F.arrow_udf(clean, "coverage double, clean string").asNondeterministic()
+    clean = F.arrow_udf(in_parts(clean), "coverage double, clean string").asNondeterministic()
     cleaned = docs.select(F.struct(*docs.columns).alias("doc"), clean("text").alias("found"))
     return cleaned.where(F.col("found.coverage") <= max_coverage).select(
         *(

@@ -22,6 +22,7 @@ from holdfast.llm.words import (
     as_bytes,
     code_points,
     hash_words,
+    in_parts,
     spaced_words,
     window_hashes,
 )
@@ -64,6 +65,7 @@ def measure(model: str):
     """Column function of a text: its ``MEASURES``. Null texts have no words."""
 
     @F.arrow_udf(MEASURES)
+    @in_parts
     def measures(texts: pa.Array) -> pa.Array:
         vocabulary = piece_vocabulary(model)
         texts = as_bytes(texts)

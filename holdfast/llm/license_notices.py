@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.words import as_bytes, plain_words
+from holdfast.llm.words import as_bytes, in_parts, plain_words
 
 #: Words that stand for a licence when they follow one another, and its label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -136,6 +136,7 @@ def scan_licenses(
         "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
         "score double, notices array<struct<label string, start long, end long, errors long>>"
     )
+    @in_parts
     def scan(texts: pa.Array) -> pa.Array:
         search = notice_search(table, chars_per_error)
         rows = []

@@ -12,18 +12,22 @@ Work stays in proportion to the documents, however large a group of copies is:
 1. Documents with the same set are one candidate from the start.
 2. Each candidate is compared with one other: of the smallest ids in its bands,
    the one it meets most often. The links found give first components.
-3. Where a band still joins several components, the documents outside the
-   band's largest component are compared with those of other components. No
-   pair inside a component is ever listed, and no candidate is left out.
+3. Where candidates of one such document, or of one band, still lie in several
+   components, those outside the largest one are compared with those of other
+   components. A pair is listed only if ``PROBE_BITS`` more signature values,
+   one bit each, do not speak against it: a pair at the limit is missed about
+   three times in a million. Pairs inside a component are never listed.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.components import connected_components
@@ -36,6 +40,7 @@ PERCENT = 75
 CIRCLE = 1 << 20
 BANDS = 32
 ROWS = 4
+PROBE_BITS = 1024
 SKETCH = "n_shingles long, content binary, bands array<long>"
 
 
@@ -45,16 +50,18 @@ def shingle_sets(texts: list[bytes], size: int = SHINGLE) -> list[np.ndarray]:
     return [np.unique(window_hashes(own, min(size, max(len(own), 1)))) for own in words]
 
 
-def ranks() -> np.ndarray:
-    """Row i holds the ranks that a shingle at point i gives to all signature values."""
+@lru_cache(maxsize=2)
+def ranks(turns: int) -> np.ndarray:
+    """Row i holds the ranks that a shingle at point i gets under each turn."""
     order = np.argsort(mix(np.arange(1, CIRCLE + 1, dtype=np.uint64))).astype(np.uint32)
-    return sliding_window_view(np.concatenate([order, order[: BANDS * ROWS - 1]]), BANDS * ROWS)
+    return sliding_window_view(np.concatenate([order, order[: turns - 1]]), turns)
 
 
-def signature(shingles: np.ndarray, table: np.ndarray) -> np.ndarray:
+def signature(shingles: np.ndarray, turns: int = BANDS * ROWS) -> np.ndarray:
     """Smallest rank under each turn of the circle."""
     points = (mix(shingles + np.uint64(1)) % np.uint64(CIRCLE)).astype(np.int64)
-    parts = [table[points[i : i + 4096]].min(axis=0) for i in range(0, len(points), 4096)]
+    table = ranks(turns)
+    parts = [table[points[i : i + 1024]].min(axis=0) for i in range(0, len(points), 1024)]
     return np.min(parts, axis=0)
 
 
@@ -68,14 +75,13 @@ def band_keys(values: np.ndarray) -> np.ndarray:
 
 def sketch(texts: pa.Array) -> pa.Array:
     """Size and digest of a text's shingle set, and its band keys."""
-    table = ranks()
     sets = shingle_sets(as_bytes(texts))
     return pa.StructArray.from_arrays(
         [
             pa.array([len(own) for own in sets], pa.int64()),
             pa.array([xxhash.xxh3_128_digest(own.tobytes()) for own in sets], pa.binary()),
             pa.array(
-                [band_keys(signature(own, table)) if len(own) else [] for own in sets],
+                [band_keys(signature(own)) if len(own) else [] for own in sets],
                 pa.list_(pa.int64()),
             ),
         ],
@@ -83,9 +89,14 @@ def sketch(texts: pa.Array) -> pa.Array:
     )
 
 
-def shingle_bytes(texts: pa.Array) -> pa.Array:
-    """A text's full shingle set."""
-    return pa.array([own.tobytes() for own in shingle_sets(as_bytes(texts))], pa.binary())
+def full_set(texts: pa.Array) -> pa.Array:
+    """A text's full shingle set, and the last bit of each of its probe values."""
+    sets = shingle_sets(as_bytes(texts))
+    probes = [np.packbits((signature(own, PROBE_BITS) & 1).astype(bool)).view(np.int64) for own in sets]
+    return pa.StructArray.from_arrays(
+        [pa.array([own.tobytes() for own in sets], pa.binary()), pa.array(probes, pa.list_(pa.int64()))],
+        names=["shingles", "probe"],
+    )
 
 
 def shared(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -109,6 +120,26 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return counted.where(100 * F.col("n") >= percent * (F.col("both") - F.col("n"))).select("a", "b")
 
 
+def _across(members: DataFrame, key: str, percent: int, condition: Column) -> DataFrame:
+    """Pairs (a, b) of ``members`` with the same ``key`` in different components
+    that may be similar enough, where one of the two lies outside the key's
+    largest component."""
+    sizes = members.groupBy(key, "component").count().groupBy(key)
+    largest = sizes.agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("components"))
+    largest = largest.where("components > 1").select(key, F.col("largest.component").alias("main"))
+    mixed = members.join(largest, key)
+    columns = [c for c in members.columns if c != key]
+    others = mixed.where("component != main").select(key, F.struct(*dict.fromkeys(["centre", *columns])).alias("other"))
+    share = (1 - percent / 100) / 2
+    limit = PROBE_BITS * share + 4.5 * (PROBE_BITS * share * (1 - share)) ** 0.5
+    words = range(PROBE_BITS // 64)
+    unequal = sum(F.bit_count(F.col("probe")[i].bitwiseXOR(F.col("other.probe")[i])) for i in words)
+    new = (F.col("component") == F.col("main")) | (F.col("other.doc_id") < F.col("doc_id"))
+    apart = (F.col("component") != F.col("other.component")) & new & condition & (unequal <= limit)
+    pairs = mixed.withColumn("key", F.col(key)).join(others.withColumnRenamed(key, "key"), "key").where(apart)
+    return pairs.select(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every document.
 
@@ -133,30 +164,29 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     bands = steps.keep("bands", bands.join(common.where("low != high").drop("high"), "band"))
 
     texts = docs.select("doc_id", "text").join(bands.select("doc_id").distinct(), "doc_id")
-    sets = texts.select("doc_id", F.arrow_udf(shingle_bytes, "binary")("text").alias("shingles"))
-    sets = steps.keep("sets", sets.dropDuplicates(["doc_id"]), "none")
+    full = F.arrow_udf(full_set, "shingles binary, probe array<long>")
+    sets = texts.dropDuplicates(["doc_id"]).select("doc_id", full("text").alias("set")).select("doc_id", "set.*")
+    sets = steps.keep("sets", sets, "none")
 
     meetings = bands.where("doc_id != low").groupBy("doc_id", "low").count()
     nearest = meetings.groupBy("doc_id").agg(F.max(F.struct("count", "low")).alias("most"))
     pairs = nearest.select(F.col("doc_id").alias("a"), F.col("most.low").alias("b"))
+    pairs = steps.keep("pairs", pairs)
     links = steps.keep("near", _links(pairs, sets, percent))
     groups = connected_components(links, steps)
 
-    # Bands that still join several components.
-    placed = bands.select("band", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
-    sizes = placed.groupBy("band", "component").count()
-    main = sizes.groupBy("band").agg(
-        F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("components")
-    )
-    main = main.where("components > 1").select("band", F.col("largest.component").alias("main"))
-    mixed = steps.keep("mixed", placed.join(main, "band"))
-    others = mixed.where("component != main").select("band", F.col("doc_id").alias("a"), F.col("component").alias("from"))
-    rest = others.join(mixed, "band").where(
-        (F.col("component") != F.col("from")) & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("doc_id")))
+    members = sets.select("doc_id", "probe").join(pairs.withColumnRenamed("a", "doc_id"), "doc_id", "left")
+    members = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id",
+        F.coalesce("b", "doc_id").alias("centre"),
+        F.coalesce("component", "doc_id").alias("component"),
+        "probe",
     )
-    rest = rest.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
-    links = links.union(_links(rest, sets, percent))
+    members = steps.keep("members", members)
+    met = bands.select("band", "doc_id").join(members, "doc_id")
+    across = _across(met, "band", percent, F.col("centre") != F.col("other.centre"))
+    rest = _across(members, "centre", percent, F.lit(True)).union(across).distinct()
+    links = links.union(_links(steps.keep("rest", rest), sets, percent))
     groups = connected_components(links, steps)
 
     first = first.join(groups, F.col("first_id") == F.col("node"), "left")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.huffman import STRIDE, Codebook, code_lengths
 from holdfast.llm.steps import Steps
 from holdfast.llm.vocabularies import IDS, text_vocabulary
-from holdfast.llm.words import as_bytes
+from holdfast.llm.words import as_bytes, in_parts
 
 BLOCK_TOKENS = 1 << 19
 
@@ -42,6 +42,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     (two bytes each where the vocabulary allows). A null text is empty."""
 
     @F.arrow_udf("binary")
+    @in_parts
     def encode(texts: pa.Array) -> pa.Array:
         vocabulary = text_vocabulary(tokenizer)
         end = np.array([end_id], IDS).tobytes()

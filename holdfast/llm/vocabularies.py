@@ -7,6 +7,7 @@ encodes a word once and joins the remembered ids of a text's words.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -51,7 +52,8 @@ class TextVocabulary:
     whole.
     """
 
-    PROBE = "It's THE  end, Été isn't\n\tWe 12.5 (x)... A"
+    PROBE = "It's THE  end, Été isn't\n\tWe 12.5 (x) A."
+    JOINED = re.compile(r"(?:^|[^\w\s]|_)[.,]")
 
     def __init__(self, path: str):
         self.model = Tokenizer.from_file(path)
@@ -59,7 +61,7 @@ class TextVocabulary:
         added = self.model.get_added_tokens_decoder().values()
         self.special = [token.content.encode().lower() for token in added]
         self.table = WordTable(self._encode)
-        parts = [self._whole(word) for word in self.PROBE.lower().encode().split()]
+        parts = [self._whole(word) for word in self._parted(self.PROBE.lower().encode()).split()]
         self.by_word = b"".join(parts) == self._whole(self.PROBE.encode())
 
     def _whole(self, text: bytes) -> bytes:
@@ -78,11 +80,19 @@ class TextVocabulary:
         bounds = [0, *np.searchsorted(starts, ends).tolist()]
         return [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
 
+    def _parted(self, text: bytes) -> bytes:
+        """``text`` with a space before full stops and commas, if each follows a
+        letter or digit: they are pieces of their own there, and words then
+        repeat more often."""
+        if self.JOINED.search(text.decode("utf-8", "replace")):
+            return text
+        return text.replace(b".", b" .").replace(b",", b" ,")
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         lowered = [text.lower() for text in texts]
         whole = [not self.by_word or any(s in text for s in self.special) for text in lowered]
-        words = [[] if direct else spaced_words(text) for text, direct in zip(lowered, whole)]
+        words = [[] if direct else spaced_words(self._parted(text)) for text, direct in zip(lowered, whole)]
         self.table.learn(words)
         get = self.table.__getitem__
         return [

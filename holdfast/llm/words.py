@@ -7,7 +7,7 @@ and split ASCII characters in C and leave every other character as it is.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import lru_cache
+from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,20 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
+def in_parts(scan: Callable[..., pa.Array], size: int = 4 << 20) -> Callable[..., pa.Array]:
+    """``scan`` on about ``size`` bytes of rows at a time, so that a task holds the
+    words of a few texts and not of a whole batch."""
+
+    @wraps(scan)
+    def run(*columns: pa.Array) -> pa.Array:
+        rows = len(columns[0])
+        step = max(1, size * rows // max(size, sum(column.nbytes for column in columns)))
+        parts = [scan(*(c.slice(i, step) for c in columns)) for i in range(0, max(rows, 1), step)]
+        return pa.concat_arrays(parts)
+
+    return run
+
+
 def spaced_words(text: bytes) -> list[bytes]:
     """Runs of anything but ASCII white space."""
     return text.split()
@@ -47,7 +61,7 @@ class WordTable(dict):
     worker's memory stays bounded whatever the vocabulary.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable], size: int = 1_000_000):
+    def __init__(self, compute: Callable[[list[bytes]], Iterable], size: int = 500_000):
         super().__init__()
         self.compute = compute
         self.size = size
