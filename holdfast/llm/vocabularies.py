@@ -63,13 +63,25 @@ class TextVocabulary:
         self.table = WordTable(self._encode)
         parts = [self._whole(word) for word in self._parted(self.PROBE.lower().encode()).split()]
         self.by_word = b"".join(parts) == self._whole(self.PROBE.encode())
+        # Plain words need no normalising and splitting where the bare model agrees.
+        self.merges = self.model.model
+        self.plain = self.by_word and all(self._merged(w) == self._whole(w) for w in (b"the", b"thehtions"))
 
     def _whole(self, text: bytes) -> bytes:
         encoded = self.model.encode(text.decode("utf-8", "replace"), add_special_tokens=False)
         return np.array(encoded.ids, IDS).tobytes()
 
+    def _merged(self, word: bytes) -> bytes:
+        return np.array([token.id for token in self.merges.tokenize(word.decode())], IDS).tobytes()
+
     def _encode(self, words: list[bytes]) -> list[bytes]:
-        """Encode new words as one text and deal its ids out by where they start."""
+        """Ids of new words."""
+        simple = [self.plain and word.isascii() and word.isalpha() for word in words]
+        others = iter(self._together([word for word, plain in zip(words, simple) if not plain]))
+        return [self._merged(word) if plain else next(others) for word, plain in zip(words, simple)]
+
+    def _together(self, words: list[bytes]) -> list[bytes]:
+        """Encode words as one text and deal its ids out by where they start."""
         if not words:
             return []
         texts = [word.decode("utf-8", "replace") for word in words]

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from functools import lru_cache, wraps
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -57,8 +58,9 @@ def code_points(text: bytes) -> int:
 class WordTable(dict):
     """Remembers a value per word; ``learn`` computes those of new words together.
 
-    The table forgets everything when it would exceed ``size`` words, so a
-    worker's memory stays bounded whatever the vocabulary.
+    When the table would exceed ``size`` words, it forgets all but the half that
+    it learnt first, which has the frequent ones. So a worker's memory stays
+    bounded whatever the vocabulary.
     """
 
     def __init__(self, compute: Callable[[list[bytes]], Iterable], size: int = 500_000):
@@ -68,10 +70,12 @@ class WordTable(dict):
 
     def learn(self, texts: list[list[bytes]]) -> None:
         """Make sure that every word of ``texts`` is known."""
-        new = set().union(*texts)
+        words = set().union(*texts)
+        new = [word for word in words if word not in self]
         if len(self) + len(new) > self.size:
-            self.clear()
-        new = [word for word in new if word not in self]
+            for word in list(islice(self, self.size // 2, None)):
+                del self[word]
+            new = [word for word in words if word not in self]
         self.update(zip(new, self.compute(new)))
 
 
