@@ -19,13 +19,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.numbers import times_rate
+
 # Working decimal types for lot arithmetic. The operands are narrowed so that
 # products stay exact well below the reported 10 decimals:
 #  - local cost (price x amount) keeps up to 16 integer digits,
-#  - exchange rates keep up to 4 integer digits and all 19 decimals,
-# which makes a lot's base cost exact to 17 decimals.
+#  - exchange rates below 10,000 keep all 19 decimals (see times_rate).
 LOCAL_COST = "decimal(33,17)"
-RATE_OPERAND = "decimal(23,19)"
 SUM_TYPE = "decimal(38,16)"
 
 
@@ -36,11 +36,11 @@ def _as_of_lit(as_of: dt.date | str) -> Column:
 def lot_cost_columns() -> dict[str, Column]:
     """Per-lot local cost, base cost and rate weight (fees are left out)."""
     local = (F.col("price") * F.col("amount")).cast(LOCAL_COST)
-    rate = F.col("exchange_rate").cast(RATE_OPERAND)
+    rate = F.col("exchange_rate")
     return {
         "local_cost": local,
-        "base_cost": (local * rate).cast(SUM_TYPE),
-        "rate_weight": (rate * F.col("amount")).cast(SUM_TYPE),
+        "base_cost": times_rate(local, rate, SUM_TYPE),
+        "rate_weight": times_rate(F.col("amount"), rate, SUM_TYPE),
     }
 
 

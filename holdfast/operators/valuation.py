@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.numbers import times_rate
 from holdfast.functions.dates import fact_date_id
 from holdfast.operators.joins import join_bounded
 from holdfast.operators.positions import daily_positions, unit_average
@@ -59,8 +60,8 @@ def attach_fx(
 def attach_price(positions: DataFrame, prices: DataFrame) -> DataFrame:
     """Add ``value_single_io``: the symbol's dense close that day, else null.
 
-    Positions and dense prices are both produced partitioned by symbol, so this
-    join needs no further shuffle of either side.
+    Both sides are shuffled by symbol and day, which also spreads a symbol of
+    many days.
     """
     closes = prices.select("symbol", "date", F.col("close").alias("value_single_io"))
     return positions.join(closes, ["symbol", "date"], "left")
@@ -74,13 +75,11 @@ def profit_decomposition(valued: DataFrame) -> DataFrame:
     value - base cost. Without a close the value and both value-based profits
     are null while the currency profit is still defined.
     """
-    local_at_rate = F.col("local_cost").cast("decimal(33,17)") * F.col(
-        "currency_exchange_rate"
-    ).cast("decimal(23,19)")
+    local_at_rate = times_rate(F.col("local_cost").cast("decimal(33,17)"), F.col("currency_exchange_rate"), WORK)
     value = F.col("value_single_io") * F.col("units").cast("decimal(24,10)")
     work = {
         "total_value": value.cast(WORK),
-        "_local_at_rate": local_at_rate.cast(WORK),
+        "_local_at_rate": local_at_rate,
         "_base": F.col("base_cost").cast(WORK),
     }
     return (

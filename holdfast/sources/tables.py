@@ -1,18 +1,19 @@
 """The keyed table store: stored silver and gold tables on Parquet.
 
 A table lives at ``<root>/<layer>/<name>``. Tables with a date key are
-partitioned by its year, so a merge only rewrites the years a batch touches.
-
-Merging is single-writer and not atomic across partitions (weaker than a
-transactional table format). A job never overwrites files it is still
-reading: merged year partitions go through Spark's dynamic partition
-overwrite, which stages them and swaps them in at commit, and unpartitioned
-tables are written to a staging folder first and copied over from there. Each stored row carries ``id``, the hex
-hash of its key.
+partitioned by its year, so a merge reads and rewrites only the years a batch
+touches.
+
+A merge writes new folders and changes no file of the table. Only then does a
+small file under ``_versions`` name the folders that make up the new version.
+A merge that stops halfway therefore leaves the last version in place, and the
+next one starts from it. Merging is single-writer. Each stored row carries
+``id``, the hex hash of its key.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 from holdfast.functions.keys import hash_key
 from holdfast.operators.merge import reduce_batch, upsert
 from holdfast.schemas import TableSpec
-from holdfast.sources.storage import path_exists, remove_own_folder
+from holdfast.sources.storage import child_names, publish_text, read_text, remove_own_folder
 
 
 def _conform_keep(batch: DataFrame, spec: TableSpec, keep: list[str]) -> DataFrame:
@@ -43,33 +44,42 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.hash_algo = hash_algo
+        # Folders that this store wrote, and those that no version needs after the next merge.
+        self._made: dict[str, set[str]] = {}
+        self._stale: dict[str, set[str]] = {}
 
     def path(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.relative_path}"
 
     def _stored_schema(self, spec: TableSpec) -> T.StructType:
-        fields = [T.StructField("id", T.StringType(), True), *spec.schema.fields]
-        fields += [T.StructField(p, T.IntegerType(), True) for p in spec.partition_by]
-        return T.StructType(fields)
+        return T.StructType([T.StructField("id", T.StringType(), True), *spec.schema.fields])
+
+    def _version(self, spec: TableSpec) -> tuple[int, dict[str, str]]:
+        """Number of the newest version and its folder for each partition."""
+        names = child_names(self.spark, f"{self.path(spec)}/_versions")
+        number = max((int(name) for name in names if name.isdigit()), default=0)
+        text = read_text(self.spark, f"{self.path(spec)}/_versions/{number}") if number else None
+        return number, json.loads(text) if text else {}
 
     def exists(self, spec: TableSpec) -> bool:
-        return path_exists(self.spark, f"{self.path(spec)}/_SUCCESS")
+        return self._version(spec)[0] > 0
+
+    def _read_folders(self, spec: TableSpec, folders: list[str]) -> DataFrame:
+        schema = self._stored_schema(spec)
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.path(spec)}/{f}" for f in folders])
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The table's rows (``id`` first, then the declared columns); a table
         that does not exist yet reads as empty with its declared schema."""
-        columns = ["id", *spec.columns]
-        if not self.exists(spec):
-            empty = self.spark.createDataFrame([], self._stored_schema(spec))
-            return empty.select(*columns)
-        stored = self.spark.read.schema(self._stored_schema(spec)).parquet(self.path(spec))
-        return stored.select(*columns)
-
-    def _prepare(self, batch: DataFrame, spec: TableSpec, order_by, unique_keys: bool) -> DataFrame:
+        return self._read_folders(spec, sorted(self._version(spec)[1].values()))
+
+    def _prepare(self, batch: DataFrame, spec: TableSpec, order_by) -> DataFrame:
         orders = [order_by] if isinstance(order_by, str) else list(order_by or ())
         extra = [c for c in orders if c not in spec.columns]
         typed = _conform_keep(batch, spec, extra)
-        if unique_keys and not order_by:
+        if not order_by:
             reduced = typed.select(*spec.columns)
         else:
             reduced = reduce_batch(typed, list(spec.keys), order_by).select(*spec.columns)
@@ -92,33 +102,37 @@ class TableStore:
         again changes nothing. Repeated keys in the batch need ``order_by``
         (the greatest value wins) and raise otherwise; ``unique_keys`` skips
         that check for batches that hold one row per key by construction."""
-        rows = self._with_partitions(self._prepare(batch, spec, order_by, unique_keys), spec)
-        writer_partitions = list(spec.partition_by)
-        target = self.path(spec)
-        if not self.exists(spec):
-            self._write(rows, target, writer_partitions, dynamic=False)
-            return
-        existing = self._with_partitions(self.read(spec), spec)
-        if writer_partitions:
-            touched = rows.select(*writer_partitions).distinct()
-            existing = existing.join(touched, writer_partitions, "left_semi")
-        merged = upsert(existing, rows, list(spec.keys), batch_is_reduced=True)
-        if writer_partitions:
-            # Dynamic partition overwrite writes the touched partitions to
-            # Spark's own staging folder and swaps them in at job commit, after
-            # every task has finished reading the old files.
-            self._write(merged, target, writer_partitions, dynamic=True)
-            return
-        staging = f"{self.root}/_staging/{spec.name}-{uuid.uuid4().hex[:12]}"
-        self._write(merged, staging, writer_partitions, dynamic=False)
-        staged = self.spark.read.schema(self._stored_schema(spec)).parquet(staging)
-        self._write(staged, target, writer_partitions, dynamic=False)
-        remove_own_folder(self.spark, staging)
-
-    def _write(self, df: DataFrame, path: str, partitions: list[str], dynamic: bool) -> None:
-        writer = df.write.mode("overwrite")
-        if partitions:
-            writer = writer.partitionBy(*partitions)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path)
+        number, folders = self._version(spec)
+        written = self._write(self._prepare(batch, spec, order_by), spec)
+        if not (order_by or unique_keys):
+            # Raises for a repeated key; the table still has its last version.
+            reduce_batch(self._read_folders(spec, list(written.values())), list(spec.keys), None)
+        known = [part for part in written if part in folders]
+        if known:
+            existing = self._read_folders(spec, [folders[part] for part in known])
+            rows = self._read_folders(spec, [written[part] for part in known])
+            written |= self._write(upsert(existing, rows, list(spec.keys), batch_is_reduced=True), spec)
+        publish_text(self.spark, f"{self.path(spec)}/_versions/{number + 1}", json.dumps(folders | written))
+        self._clean(spec, set((folders | written).values()))
+
+    def _write(self, rows: DataFrame, spec: TableSpec) -> dict[str, str]:
+        """Write rows to a new folder; return the folder of each partition."""
+        folder = f"data-{uuid.uuid4().hex[:12]}"
+        path = f"{self.path(spec)}/{folder}"
+        if not spec.partition_by:
+            rows.write.parquet(path)
+            parts = {"": folder}
+        else:
+            self._with_partitions(rows, spec).write.partitionBy(*spec.partition_by).parquet(path)
+            parts = {name: f"{folder}/{name}" for name in child_names(self.spark, path) if "=" in name}
+        self._made.setdefault(spec.name, set()).update(parts.values())
+        return parts
+
+    def _clean(self, spec: TableSpec, needed: set[str]) -> None:
+        """Delete what this store wrote and the last two versions do not need, so
+        that whoever reads the version before this one can finish."""
+        name = self.path(spec)
+        for folder in self._stale.get(name, set()) - needed:
+            remove_own_folder(self.spark, f"{name}/{folder}")
+            self._made[spec.name].discard(folder)
+        self._stale[name] = self._made[spec.name] - needed
