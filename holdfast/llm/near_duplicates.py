@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.components import connected_components
 from holdfast.llm.steps import Steps
-from holdfast.llm.words import SPACED, as_bytes, hash_words, mix, window_hashes
+from holdfast.llm.words import SPACED, as_bytes, hash_words, in_parts, mix, window_hashes
 
 SHINGLE = 5
 #: Smallest similarity of linked documents, in percent.
@@ -73,6 +73,7 @@ def band_keys(values: np.ndarray) -> np.ndarray:
     return mix(keys).view(np.int64)
 
 
+@in_parts
 def sketch(texts: pa.Array) -> pa.Array:
     """Size and digest of a text's shingle set, and its band keys."""
     sets = shingle_sets(as_bytes(texts))
@@ -89,6 +90,7 @@ def sketch(texts: pa.Array) -> pa.Array:
     )
 
 
+@in_parts
 def full_set(texts: pa.Array) -> pa.Array:
     """A text's full shingle set, and the last bit of each of its probe values."""
     sets = shingle_sets(as_bytes(texts))
@@ -99,6 +101,7 @@ def full_set(texts: pa.Array) -> pa.Array:
     )
 
 
+@in_parts
 def shared(left: pa.Array, right: pa.Array) -> pa.Array:
     """Number of shingles that two sets have in common."""
     counts = []

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.steps import Steps
-from holdfast.llm.words import TOKENS, as_bytes, hash_words, mix
+from holdfast.llm.words import TOKENS, as_bytes, hash_words, in_parts, mix, part_rows
 
 BUCKETS = 1 << 14
 DIMENSIONS = 32
@@ -51,8 +51,8 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, signs = index_vectors()
         total = np.zeros(BUCKETS * DIMENSIONS, np.int64)
-        for batch in batches:
-            for ids in token_buckets(as_bytes(batch.column(0))):
+        for texts in (texts for batch in batches for (texts,) in part_rows(batch.column(0))):
+            for ids in token_buckets(as_bytes(texts)):
                 for distance in range(1, REACH + 1):
                     left, right = ids[:-distance], ids[distance:]
                     for word, near in ((left, right), (right, left)):
@@ -178,6 +178,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROW
     vectors = spark.sparkContext.broadcast(word_vectors(docs.select("text")))
 
     @F.arrow_udf("array<float>")
+    @in_parts
     def pooled(texts: pa.Array) -> pa.Array:
         return pa.array(list(pool(as_bytes(texts), vectors.value)), pa.list_(pa.float32()))
 
@@ -190,6 +191,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROW
     x = np.array([row["pooled"] for row in rows], np.float32).reshape(len(rows), POOLED)
     network = train(x, np.array([row["quality"] for row in rows], np.int64))
 
+    @in_parts
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(network.predict(pool(as_bytes(texts), vectors.value)), pa.float64())
 

@@ -6,7 +6,7 @@ and split ASCII characters in C and leave every other character as it is.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, wraps
 from itertools import islice
 
@@ -26,16 +26,21 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
-def in_parts(scan: Callable[..., pa.Array], size: int = 4 << 20) -> Callable[..., pa.Array]:
-    """``scan`` on about ``size`` bytes of rows at a time, so that a task holds the
+def part_rows(*columns: pa.Array, size: int = 4 << 20) -> Iterator[list[pa.Array]]:
+    """Slices of about ``size`` bytes of ``columns``; one empty slice without rows."""
+    rows = len(columns[0])
+    step = max(1, size * rows // max(size, sum(column.nbytes for column in columns)))
+    for i in range(0, max(rows, 1), step):
+        yield [column.slice(i, step) for column in columns]
+
+
+def in_parts(scan: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """``scan`` on a few megabytes of rows at a time, so that a task holds the
     words of a few texts and not of a whole batch."""
 
     @wraps(scan)
     def run(*columns: pa.Array) -> pa.Array:
-        rows = len(columns[0])
-        step = max(1, size * rows // max(size, sum(column.nbytes for column in columns)))
-        parts = [scan(*(c.slice(i, step) for c in columns)) for i in range(0, max(rows, 1), step)]
-        return pa.concat_arrays(parts)
+        return pa.concat_arrays([scan(*part) for part in part_rows(*columns)])
 
     return run
 
