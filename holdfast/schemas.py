@@ -192,6 +192,24 @@ POSITIONS = TableSpec(
     partition_by=("year",),
     date_column="date",
 )
+PURCHASE_QUARANTINE = TableSpec(
+    "silver",
+    "purchase_quarantine",
+    _schema(
+        ("entry_id", T.LongType()),
+        ("entered_at", T.TimestampType()),
+        ("symbol", S),
+        ("quantity", S),
+        ("purchase_price", S),
+        ("purchase_date", S),
+        ("cost_of_buy", S),
+        ("currency", S),
+        ("exchange_rate", S),
+        ("broker", S),
+        ("reject_reason", S),
+    ),
+    ("entry_id",),
+)
 INGEST_HEALTH = TableSpec(
     "bronze",
     "ingest_health",
