@@ -4,7 +4,8 @@ Documents that share lines are found through hashes of their lines: every line
 of a document names the first document that has it. Only runs of such lines
 that are long enough to be a passage count, so lines that stand alone in many
 documents lead to no comparison. A patience diff then aligns the two documents
-line by line, and aligned blocks go from the later one.
+line by line, and aligned blocks go from the later one, as do further copies of
+passages that the earlier one has.
 """
 
 from __future__ import annotations
@@ -77,28 +78,55 @@ def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(aligned)
 
 
+def shortest_runs(words: list[int], min_words: int) -> set[tuple[int, int]]:
+    """Start and end of the shortest runs of lines with at least ``min_words``:
+    one from each line on and one up to each line, where there are enough words.
+
+    ``words`` are the lines' counts, none of them 0. Every line of a longer run
+    lies in a shortest run inside it.
+    """
+    total = np.cumsum([0, *words])
+    ends = np.searchsorted(total, total + min_words).tolist()
+    starts = (np.searchsorted(total, total - min_words, "right") - 1).tolist()
+    return {(i, j) for i, j in enumerate(ends) if j < len(total)} | {(i, j) for j, i in enumerate(starts) if i >= 0}
+
+
+def repeated_runs(a: list[int], words: list[int], b: list[int], min_words: int) -> set[int]:
+    """Lines of ``a`` in runs of at least ``min_words`` that ``b`` has anywhere."""
+    in_b = set(b)
+    if sum(count for line, count in zip(a, words) if line in in_b) < min_words:
+        return set()
+    size = dict(zip(a, words))
+    # A line that only b has ends a run there, which then equals none of a.
+    known = {tuple(b[i:j]) for i, j in shortest_runs([size.get(line, min_words) for line in b], min_words)}
+    return {k for i, j in shortest_runs(words, min_words) if tuple(a[i:j]) in known for k in range(i, j)}
+
+
 def common_passages(a: list[int], words: list[int], b: list[int], min_words: int) -> list[int]:
     """Lines of ``a`` in blocks of at least ``min_words`` that ``b`` has too.
 
-    What is left of ``a`` is aligned again until nothing more goes, so moved and
-    repeated passages are found as well. Lines without words neither part a
-    block nor count; those among removed lines go with them.
+    An alignment keeps the order and pairs each line once. If it leaves lines that
+    ``b`` has, passages that moved or that stand more than once in ``a`` or ``b``
+    are looked up too, and again where removed lines stood between two parts of
+    one. Lines without words neither part a block nor count; those among removed
+    lines go with them.
     """
     b = [line for line in b if line != BLANK]
     left, gone = [i for i, count in enumerate(words) if count], set()
-    while True:
-        block, blocks = [], []
-        for i, j in patience([a[k] for k in left], b):
-            if block and (i, j) != (block[-1][0] + 1, block[-1][1] + 1):
-                blocks.append(block)
-                block = []
-            block.append((i, j))
-        long = [x for x in [*blocks, block] if sum(words[left[i]] for i, _ in x) >= min_words]
-        if not long:
-            break
-        taken = {i for x in long for i, _ in x}
+    lines, block, blocks = [a[i] for i in left], [], []
+    for i, j in patience(lines, b):
+        if block and (i, j) != (block[-1][0] + 1, block[-1][1] + 1):
+            blocks.append(block)
+            block = []
+        block.append((i, j))
+    long = [x for x in [*blocks, block] if sum(words[left[i]] for i, _ in x) >= min_words]
+    taken, in_b = {i for x in long for i, _ in x}, set(b)
+    if any(line in in_b for i, line in enumerate(lines) if i not in taken):
+        taken |= repeated_runs(lines, [words[i] for i in left], b, min_words)
+    while taken:
         gone.update(left[i] for i in taken)
         left = [k for i, k in enumerate(left) if i not in taken]
+        taken = repeated_runs([a[i] for i in left], [words[i] for i in left], b, min_words)
     for before, after in zip([-1, *left], [*left, len(a)]):
         if any(i in gone for i in range(before + 1, after)):
             gone.update(i for i in range(before + 1, after))

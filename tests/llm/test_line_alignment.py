@@ -42,6 +42,26 @@ def test_null_ids_repeated_rows_and_empty_tables(spark):
     assert remove_shared_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_that_stand_twice_go():
+    twice, once = [1, 7, 8, 2, 7, 8, 3], [4, 7, 8, 5]
+    assert common_passages(twice, [20] * 7, once, 40) == [1, 2, 4, 5]
+    assert common_passages(once, [20] * 4, twice, 40) == [1, 2]
+    assert common_passages(twice, [20] * 7, [3, *once], 40) == [1, 2, 4, 5]
+    assert common_passages(twice, [20] * 7, once, 41) == []
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    st.lists(st.integers(1, 4), max_size=12), st.lists(st.integers(1, 4), max_size=12), st.integers(1, 9)
+)
+def test_every_common_run_goes(a, b, min_words):
+    gone = common_passages(a, a, b, min_words)
+    for i in range(len(a)):
+        for j in range(i + 1, len(a) + 1):
+            if sum(a[i:j]) >= min_words and any(a[i:j] == b[k : k + j - i] for k in range(len(b))):
+                assert set(range(i, j)) <= set(gone)
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(0, 6), max_size=12), st.lists(st.integers(0, 6), max_size=12))
 def test_alignment_is_a_common_subsequence(a, b):
