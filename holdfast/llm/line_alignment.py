@@ -1,9 +1,9 @@
 """Removal of passages that an earlier document has already.
 
-Documents that share lines are found through hashes of their lines: every line
-of a document names the first document that has it. Only runs of such lines
-that are long enough to be a passage count, so lines that stand alone in many
-documents lead to no comparison. A patience diff then aligns the two documents
+Documents that share passages are found through hashes of the shortest runs of
+lines that are long enough to be one: every such run names the first document
+that has it. Any longer passage consists of such runs, and lines that stand alone
+in many documents lead to no comparison. A patience diff then aligns the two documents
 line by line, and aligned blocks go from the later one, as do further copies of
 passages that the earlier one has.
 """
@@ -91,6 +91,23 @@ def shortest_runs(words: list[int], min_words: int) -> set[tuple[int, int]]:
     return {(i, j) for i, j in enumerate(ends) if j < len(total)} | {(i, j) for j, i in enumerate(starts) if i >= 0}
 
 
+def run_keys(min_words: int):
+    """Column function of a text's line hashes and word counts: hashes of its
+    ``shortest_runs``, each once. Lines without words do not count."""
+
+    @F.arrow_udf("array<long>")
+    def keys(hashes: pa.Array, words: pa.Array) -> pa.Array:
+        found = []
+        for own, counts in zip(hashes.to_pylist(), words.to_pylist()):
+            lines = np.array([line for line, count in zip(own, counts) if count], np.int64)
+            runs = shortest_runs([count for count in counts if count], min_words)
+            keys = {xxhash.xxh3_64_intdigest(lines[i:j].tobytes()) for i, j in runs}
+            found.append(np.array([*keys], np.uint64).view(np.int64))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    return keys
+
+
 def repeated_runs(a: list[int], words: list[int], b: list[int], min_words: int) -> set[int]:
     """Lines of ``a`` in runs of at least ``min_words`` that ``b`` has anywhere."""
     in_b = set(b)
@@ -138,7 +155,7 @@ def remove_shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     numbers and the earlier documents they were aligned with (null if none).
 
     ``docs`` has doc_id and text. Earlier means a smaller doc_id, and the first
-    document with a line always keeps it. Texts without a removed line stay as
+    document with a passage always keeps it. Texts without a removed line stay as
     they are, null and empty ones included; a text of which every line goes is
     empty. Rows with a null id are left alone, and rows that share an id count
     as one document, of which a line goes only where it stands at the same place.
@@ -148,30 +165,11 @@ def remove_shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
         "doc_id", F.arrow_udf(line_table, "hashes array<long>, words array<int>")("text").alias("lines")
     )
     lines = steps.keep("lines", lines.select("doc_id", "lines.*").dropDuplicates(["doc_id"]))
-    flat = lines.select("doc_id", F.posexplode(F.arrays_zip("hashes", "words")).alias("line", "at"))
-    flat = flat.where("at.words > 0").select("doc_id", "line", F.col("at.hashes").alias("hash"))
-    holders = flat.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    again = flat.join(holders.where("first != last"), "hash").where("doc_id != first")
-    again = again.groupBy("doc_id").agg(F.collect_list(F.struct("line", "first")).alias("again"))
-
-    @F.arrow_udf("array<long>")
-    def partners(words: pa.Array, again: pa.Array) -> pa.Array:
-        """First holders of the lines in runs that are long enough."""
-        found = []
-        for counts, known in zip(words.to_pylist(), again.to_pylist()):
-            holder, run, size, own = {x["line"]: x["first"] for x in known}, set(), 0, set()
-            for line, count in enumerate([*counts, -1]):
-                if line in holder or count == 0:
-                    size += count
-                    run.add(holder.get(line))
-                else:
-                    own |= run if size >= min_words else set()
-                    run, size = set(), 0
-            found.append(sorted(own - {None}))
-        return pa.array(found, pa.list_(pa.int64()))
-
-    pairs = lines.join(again, "doc_id").select("doc_id", F.explode(partners("words", "again")).alias("earlier"))
-    pairs = steps.keep("pairs", pairs)
+    runs = lines.select("doc_id", F.explode(run_keys(min_words)("hashes", "words")).alias("run"))
+    runs = steps.keep("runs", runs)
+    holders = runs.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last"))
+    again = runs.join(holders.where("earlier != last"), "run").where("doc_id != earlier")
+    pairs = steps.keep("pairs", again.select("doc_id", "earlier").distinct())
 
     @F.arrow_udf("array<struct<line int, hash long>>")
     def align(later: pa.Array, words: pa.Array, earlier: pa.Array) -> pa.Array:

@@ -33,6 +33,16 @@ def test_shared_passages_go_from_later_documents(spark):
             assert found[i].text == rows[i]
 
 
+def test_passage_whose_lines_have_other_first_holders(spark):
+    rng = random.Random(3)
+    lines = [line(rng, 15) for _ in range(4)]
+    rows = [lines[:2], lines[2:], [line(rng, 20), *lines], [*lines, line(rng, 20)]]
+    docs = documents(spark, ["\n".join(own) for own in rows])
+    found = {r.doc_id: r for r in remove_shared_passages(docs).collect()}
+    assert [found[i].shared.lines for i in range(4)] == [[], [], [], [0, 1, 2, 3]]
+    assert found[3].text == rows[3][4] and found[3].shared.earlier == [2]
+
+
 def test_null_ids_repeated_rows_and_empty_tables(spark):
     text = "ka lo mi " * 30
     docs = spark.createDataFrame([(None, text), (1, text), (1, text), (2, text), (2, "x")], "doc_id long, text string")
