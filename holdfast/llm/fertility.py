@@ -28,9 +28,10 @@ from holdfast.llm.words import (
 )
 
 SYMBOLS = b"#*$%&|<>"
-SPREAD = 4.0
+SPREAD = 2.0
 #: Least width beside the quartiles: a share of the median, and plain units for the byte share.
-SLACK = {"chars_per_token": 0.1, "token_entropy": 0.1, "byte_share": 0.05}
+#: It is for languages whose few documents are alike and must stay below the usual spread.
+SLACK = {"chars_per_token": 0.01, "token_entropy": 0.01, "byte_share": 0.05}
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "

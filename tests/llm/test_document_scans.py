@@ -6,10 +6,12 @@ import re
 from collections import Counter
 
 from corpus import documents, prose, texts
+from pyspark.sql import functions as F
 
 from holdfast.llm.decontamination import find_contamination, remove_contamination
 from holdfast.llm.fertility import fertility_verdicts
 from holdfast.llm.license_notices import scan_licenses
+from holdfast.llm.queries import table
 from holdfast.llm.vocabularies import tokenizer_file
 
 PLAIN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -48,6 +50,13 @@ def test_fertility_measures(spark):
     assert not found[40].kept and not found[40].base_failed and not found[41].kept
 
 
+def test_fertility_rejects_junk_and_keeps_good_texts(spark, medium_dir):
+    docs, labels = table(spark, medium_dir, "documents"), table(spark, medium_dir, "labels")
+    found = fertility_verdicts(docs, tokenizer_file(PIECES)).where("not base_failed").join(labels, "doc_id")
+    kept = {r.quality: r.share for r in found.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[0] < 0.2 and kept[1] > 0.95
+
+
 def leaks(text, items):
     """Hit words and items by comparing every window with every place."""
     words, hit, own = re.findall(PLAIN, folded(text)), set(), set()
