@@ -23,6 +23,18 @@ from pyspark.sql import functions as F
 _LOCAL = "[A-Za-z0-9._%+-]"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
+_CREDENTIAL = "(?i:password|passwd|pwd|secret|token|api[_-]{0,2}key)"
+#: Whatever is assigned to a name with a credential word, up to white space or a quote.
+_ASSIGNED = (
+    rf"(?<![A-Za-z0-9+/_:=-])[A-Za-z0-9+/_:=-]*?{_CREDENTIAL}[A-Za-z0-9_-]{{0,20}}+"
+    r"[\"']?\x20{0,2}[:=]\x20{0,2}[\"']?[^\s\"']*[^\s\"'.,:;)]"
+)
+#: Long runs with a digit near their start, whole.
+_KEY = (
+    r"(?<![A-Za-z0-9_])(?=[A-Za-z_+/:=-]{0,40}[0-9])"
+    r"[A-Za-z0-9_-]{0,20}(?:[:=]\x20?)?[A-Za-z0-9+/_-]{12,}+"
+)
+
 #: Patterns of the plain kinds. A match starts where a run of its characters or
 #: the text after the last match starts, so long runs are read once.
 RULES = {
@@ -35,7 +47,7 @@ RULES = {
 #: Patterns of the kinds that the trees decide on.
 GENERATORS = {
     "number": r"(?:\G|(?<![0-9]))\(?[0-9](?:[0-9]|[\x20()./-]{1,2}[0-9]){6,}+",
-    "secret": r"(?<![A-Za-z0-9_])(?=[A-Za-z_+/:=-]{0,40}[0-9])[A-Za-z0-9_-]{0,20}(?:[:=]\x20?)?[A-Za-z0-9+/_-]{12,200}+",
+    "secret": rf"{_ASSIGNED}|{_KEY}",
 }
 KINDS = [*RULES, *GENERATORS]
 
@@ -46,7 +58,7 @@ NEEDED = {
     "card": r"[0-9](?:[\x20-]?[0-9]){11}",
     "phone": r"\+[0-9]",
     "number": r"[0-9](?:[\x20()./-]{0,2}[0-9]){6}",
-    "secret": "[0-9]",
+    "secret": f"[0-9]|{_CREDENTIAL}",
 }
 
 #: Characters before a span that count as its context.
@@ -68,7 +80,10 @@ EXAMPLES = {
     ),
     ("secret", 1): (
         ["", "____ ", "use ", "login "],
-        ["password=@@@@@@@@@@@@@@@@", "api_key: @@@@@@@@@@@@@@@@@@@@", "AKIA@@@@@@@@@@@@@@@@", "token=@@@@@@@@@@@@@@"],
+        [
+            *("password=@@@@@@@@@@@@@@@@", "api_key: @@@@@@@@@@@@@@@@@@@@", "AKIA@@@@@@@@@@@@@@@@", "token=@@@@@@@@@@@@@@"),
+            *("password=______#", "passwd: ________", "pwd=____", "secret=_________________________"),
+        ],
     ),
     ("secret", 0): (
         ["", "____ ", "the ", "und "],

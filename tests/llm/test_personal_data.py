@@ -4,7 +4,7 @@ import pytest
 from corpus import documents, texts
 from pyspark.sql import functions as F
 
-from holdfast.llm.personal_data import CandidateModel, find_personal_data, joined, redact
+from holdfast.llm.personal_data import GENERATORS, NEEDED, CandidateModel, find_personal_data, find_spans, joined, redact
 
 # Made-up personal data; the card numbers are test numbers.
 MADE_UP = [
@@ -78,3 +78,23 @@ def test_redaction_keeps_the_rest(spark, model):
         "call <number> today, version 1.20.3345, since 2024-01-31",
     ]
     assert find_personal_data(docs.limit(0), model).count() == 0
+
+
+def test_credentials_go_whole(spark, model):
+    # Made-up credentials.
+    long = "b7Db7aA4a5" * 100
+    values = ["hunter2", "correcthorsebatterystaple", "x", "Ab1!cd?ef", long[:300], long, f"{long}.{long}"]
+    names = ["password=", "DB_PASSWORD: ", "my/api-key = ", "a=b&token="]
+    rows = [f"use {name}{value} now" for name in names for value in values] + [f'{{"secret": "{values[0]}", "n": 1}}']
+    clean = redact(find_personal_data(documents(spark, rows), model)).orderBy("doc_id").collect()
+    for row, text in zip(clean, rows):
+        assert "<secret>" in row.text and len(row.text) < 30, text[:60]
+        assert not any(value in row.text for value in values if len(value) > 1)
+    assert clean[-1].text == '{"<secret>", "n": 1}'
+
+
+def test_long_keys_are_one_candidate(spark):
+    # A made-up key.
+    key = "b7Db7aA4a5" * 100
+    found = documents(spark, [f"x {key} y"]).select(find_spans(F.col("text"), GENERATORS["secret"], NEEDED["secret"]))
+    assert [(s.start, s.end) for s in found.first()[0]] == [(2, 1002)]
