@@ -15,11 +15,14 @@ from holdfast.llm.personal_data import RULES, find_personal_data, joined
 from holdfast.llm.quality import fit_quality, held_out
 from holdfast.llm.steps import Steps
 from holdfast.llm.token_files import read_token_files, write_token_files
+from holdfast.llm.toxicity import fit_toxicity
 from holdfast.llm.url_rules import judge_urls
 from holdfast.llm.vocabularies import tokenizer_file
 
 #: Documents whose probability of good quality is lower are rejected.
 QUALITY_THRESHOLD = 0.3
+#: Documents whose probability of being toxic is as high are called toxic.
+TOXICITY_THRESHOLD = 0.5
 END_ID = 2
 URL_RULES = [
     ("allow", "org", "/"),
@@ -60,6 +63,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of being toxic of every document."""
+    docs = table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXICITY_THRESHOLD).cast("int"))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices of every document."""
     return scan_licenses(table(spark, data_dir, "documents"))
