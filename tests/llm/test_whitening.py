@@ -3,24 +3,25 @@ import pytest
 
 from holdfast.llm.whitening import whiten
 
-SCHEMA = "vec_id long, vector array<double>, whitened string"
 
+def table(spark, vectors, kind="double"):
+    own = float if kind == "double" else int
+    rows = [(i, None if v is None else [None if x is None else own(x) for x in v], "x") for i, v in enumerate(vectors)]
+    return spark.createDataFrame(rows, f"vec_id long, vector array<{kind}>, size string").repartition(3)
 
-def table(spark, vectors):
-    rows = [(i, None if v is None else [None if x is None else float(x) for x in v], "x") for i, v in enumerate(vectors)]
-    return spark.createDataFrame(rows, SCHEMA).repartition(3)
 
-
-def test_equals_a_direct_computation(spark):
+@pytest.mark.parametrize("kind", ["double", "long"])
+def test_equals_a_direct_computation(spark, kind):
     rng = np.random.default_rng(2)
     plain = np.round(rng.normal(size=(3000, 6)) @ rng.normal(size=(6, 6)) * 50) + 1e6
     plain[100:200] = plain[100]
-    odd = [None, [], [1, 2, 3, 4, 5, None], [1, 2, 3, 4, 5, float("nan")], [float("inf"), 2, 3, 4, 5, 6], [1, 2, 3]]
-    found = whiten(table(spark, [*plain, *odd]), components=4)
+    odd = [None, [], [1, 2, 3, 4, 5, None], [1, 2, 3]]
+    if kind == "double":
+        odd += [[1, 2, 3, 4, 5, float("nan")], [float("inf"), 2, 3, 4, 5, 6]]
+    found = whiten(table(spark, [*plain, *odd], kind), components=4)
     centred = plain - plain.mean(axis=0)
     variances, directions = np.linalg.eigh(centred.T @ centred / len(plain))
     variances, directions = variances[::-1], directions[:, ::-1]
-    assert found.count == len(plain) and found.sums == plain.sum(axis=0).tolist()
     assert found.explained == pytest.approx((variances / variances.sum())[:4])
     assert found.identity_error < 1e-9
     rows = sorted(found.rows.collect())
@@ -45,7 +46,7 @@ def test_blocks_and_partial_products_give_the_same(spark, monkeypatch):
 
 def test_without_variance(spark):
     empty = whiten(table(spark, []))
-    assert (empty.count, empty.rows.collect()) == (0, [])
+    assert empty.rows.collect() == []
     for vectors in ([[1, 2]], [[1, 2]] * 5):
         assert [row.whitened for row in whiten(table(spark, vectors)).rows.collect()] == [[]] * len(vectors)
     line = whiten(table(spark, [[i, 2 * i, 7] for i in range(10)]))
