@@ -30,7 +30,6 @@ from holdfast.llm.words import as_bytes, in_parts
 BLOCK_TOKENS = 1 << 19
 
 CODEBOOK = "token int, length int"
-CODED = "doc_id long, n_tokens int, payload binary, runs binary"
 BLOCKS = (
     "shard int, shard_start long, n_tokens long, doc_ids array<long>, "
     "doc_tokens array<int>, doc_bytes array<int>, payload binary, runs binary"
@@ -109,21 +108,6 @@ def write_token_files(
     table = [(int(token), int(lengths[token])) for token in np.flatnonzero(lengths)]
     spark.createDataFrame(table, CODEBOOK).coalesce(1).write.parquet(f"{folder}/codebook")
 
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        book = Codebook(lengths)
-        for batch in batches:
-            ids = [np.frombuffer(x, dtype) for x in batch.column(1).to_pylist()]
-            payloads, runs = zip(*map(book.encode, ids)) if ids else ((), ())
-            yield pa.record_batch(
-                [
-                    batch.column(0),
-                    pa.array([len(x) for x in ids], pa.int32()),
-                    pa.array(payloads, pa.binary()),
-                    pa.array(runs, pa.binary()),
-                ],
-                ["doc_id", "n_tokens", "payload", "runs"],
-            )
-
     schema = pa.schema(
         [
             ("shard", pa.int32()),
@@ -137,12 +121,15 @@ def write_token_files(
         ]
     )
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, start, size, rows = TaskContext.get().partitionId(), 0, 0, []
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        book, shard = Codebook(lengths), TaskContext.get().partitionId()
+        start, size, rows = 0, 0, []
         for batch in batches:
-            for row in batch.to_pylist():
-                rows.append(row)
-                size += row["n_tokens"]
+            for doc_id, packed in zip(*(column.to_pylist() for column in batch.columns)):
+                ids = np.frombuffer(packed, dtype)
+                payload, runs = book.encode(ids)
+                rows.append({"doc_id": doc_id, "n_tokens": len(ids), "payload": payload, "runs": runs})
+                size += len(ids)
                 if size >= block_tokens:
                     yield pa.RecordBatch.from_pylist([_block(shard, start, rows)], schema)
                     start, size, rows = start + size, 0, []
@@ -150,8 +137,9 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([_block(shard, start, rows)], schema)
 
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    coded = tokenized.mapInArrow(code, CODED).repartitionByRange(shards, "doc_id")
-    blocks = coded.sortWithinPartitions("doc_id", "payload").mapInArrow(pack, BLOCKS)
+    # Dealt out before they are coded: the search for the ranges' bounds reads all rows once more.
+    ordered = tokenized.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "ids")
+    blocks = ordered.mapInArrow(code, BLOCKS)
     blocks.write.option("compression", "none").parquet(f"{folder}/blocks")
     steps.drop("ids")
 

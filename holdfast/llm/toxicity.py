@@ -178,24 +178,21 @@ class Weigher:
     def _found(self, word: bytes) -> list[list[int]]:
         return [word_buckets(own) for own in _WORDS.findall(self.restorer.word(word.decode("utf-8", "replace")))]
 
-    def _entries(self, words: list[bytes]) -> Iterator[bytes]:
-        return (np.array([e for own in self._found(word) for e in (0, *own)], np.int32).tobytes() for word in words)
+    def _entries(self, word: bytes) -> bytes:
+        return np.array([e for own in self._found(word) for e in (0, *own)], np.int32).tobytes()
 
-    def _weighed(self, words: list[bytes]) -> Iterator[float]:
-        weights = self.weights
-        return (max((weights[e] for own in self._found(word) for e in own), default=-np.inf) for word in words)
+    def _weighed(self, word: bytes) -> float:
+        return max((self.weights[e] for own in self._found(word) for e in own), default=-np.inf)
 
     def count(self, text: bytes) -> np.ndarray:
         """How often the text has each entry."""
         words = spaced_words(self.restorer.join_spaced(text))
-        self.entries.learn([words])
-        return np.bincount(np.frombuffer(b"".join(map(self.entries.get, words)), np.int32), minlength=BUCKETS)
+        return np.bincount(np.frombuffer(b"".join(map(self.entries.__getitem__, words)), np.int32), minlength=BUCKETS)
 
     def pool(self, text: bytes) -> np.ndarray:
         """Share and number of the words above each level, and the text's length."""
         words = spaced_words(self.restorer.join_spaced(text))
-        self.weighed.learn([words])
-        weights = np.fromiter(map(self.weighed.get, words), np.float64, len(words))
+        weights = np.fromiter(map(self.weighed.__getitem__, words), np.float64, len(words))
         size = np.count_nonzero(weights > -np.inf)
         above = np.count_nonzero(weights[:, None] > LEVELS, axis=0)
         return np.concatenate([100 * above / max(size, 1), np.log1p(above), [np.log1p(size)]])

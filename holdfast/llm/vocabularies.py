@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import sentencepiece
@@ -32,13 +33,11 @@ class PieceVocabulary:
         self.is_byte = np.array([self.model.is_byte(i) for i in range(self.model.vocab_size())])
         self.table = WordTable(self._encode)
 
-    def _encode(self, words: list[bytes]) -> list[bytes]:
-        texts = [word.decode("utf-8", "replace") for word in words]
-        return [np.array(ids, IDS).tobytes() for ids in self.model.encode(texts, num_threads=1)]
+    def _encode(self, word: bytes) -> bytes:
+        return np.array(self.model.encode(word.decode("utf-8", "replace")), IDS).tobytes()
 
     def encode(self, texts: list[list[bytes]]) -> list[np.ndarray]:
         """Token ids of each list of words."""
-        self.table.learn(texts)
         get = self.table.__getitem__
         return [np.frombuffer(b"".join(map(get, words)), IDS) for words in texts]
 
@@ -53,7 +52,13 @@ class TextVocabulary:
     """
 
     PROBE = "It's THE  end, Été isn't\n\tWe 12.5 (x) A."
-    JOINED = re.compile(r"(?:^|[^\w\s]|_)[.,]")
+    #: Full stops and commas as one sign, other ASCII signs as another.
+    SIGNS = bytes(
+        46 if chr(c) in ".," else c if c >= 128 or chr(c).isalnum() or chr(c).isspace() else 33 for c in range(256)
+    )
+    AFTER_OTHER = re.compile(rb"([\xc0-\xff][\x80-\xbf]+)[.,]")
+    #: Latin letters, each of which most vocabularies spell in one way.
+    LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(map(chr, range(0xC0, 0x100)))
 
     def __init__(self, path: str):
         self.model = Tokenizer.from_file(path)
@@ -63,40 +68,43 @@ class TextVocabulary:
         self.table = WordTable(self._encode)
         parts = [self._whole(word) for word in self._parted(self.PROBE.lower().encode()).split()]
         self.by_word = b"".join(parts) == self._whole(self.PROBE.encode())
-        # Plain words need no normalising and splitting where the bare model agrees.
+        # Words of letters whose spelling does not depend on their neighbours need no
+        # normalising and splitting.
         self.merges = self.model.model
-        self.plain = self.by_word and all(self._merged(w) == self._whole(w) for w in (b"the", b"thehtions"))
+        self.spelling = str.maketrans({c: self._spelled(c) for c in self.LETTERS})
+        agrees = lambda word: self._merged(word) == self._whole(word.encode())
+        simple = self.by_word and agrees("the") and agrees("thehtions")
+        plain = [c for c in self.LETTERS if simple and agrees(f"a{c}b{c}")]
+        self.plain = re.compile(f"[{''.join(plain)}]+" if plain else "(?!)")
+
+    def _spelled(self, letter: str) -> str:
+        """The signs that the merges know ``letter`` by."""
+        if self.model.normalizer:
+            letter = self.model.normalizer.normalize_str(letter)
+        parts = self.model.pre_tokenizer.pre_tokenize_str(letter) if self.model.pre_tokenizer else [(letter, None)]
+        return "".join(part for part, _ in parts)
 
     def _whole(self, text: bytes) -> bytes:
         encoded = self.model.encode(text.decode("utf-8", "replace"), add_special_tokens=False)
         return np.array(encoded.ids, IDS).tobytes()
 
-    def _merged(self, word: bytes) -> bytes:
-        return np.array([token.id for token in self.merges.tokenize(word.decode())], IDS).tobytes()
-
-    def _encode(self, words: list[bytes]) -> list[bytes]:
-        """Ids of new words."""
-        simple = [self.plain and word.isascii() and word.isalpha() for word in words]
-        others = iter(self._together([word for word, plain in zip(words, simple) if not plain]))
-        return [self._merged(word) if plain else next(others) for word, plain in zip(words, simple)]
-
-    def _together(self, words: list[bytes]) -> list[bytes]:
-        """Encode words as one text and deal its ids out by where they start."""
-        if not words:
-            return []
-        texts = [word.decode("utf-8", "replace") for word in words]
-        encoded = self.model.encode("\n".join(texts), add_special_tokens=False)
-        ids = np.array(encoded.ids, IDS)
-        starts = np.array([start for start, _ in encoded.offsets], np.int64)
-        ends = np.cumsum([len(text) + 1 for text in texts])
-        bounds = [0, *np.searchsorted(starts, ends).tolist()]
-        return [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+    def _merged(self, word: str) -> bytes:
+        ids = [token.id for token in self.merges.tokenize(word.translate(self.spelling))]
+        return pack(f"<{len(ids)}I", *ids)
+
+    def _encode(self, word: bytes) -> bytes:
+        """Ids of a new word."""
+        text = word.decode("utf-8", "replace")
+        return self._merged(text) if self.plain.fullmatch(text) else self._whole(word)
 
     def _parted(self, text: bytes) -> bytes:
         """``text`` with a space before full stops and commas, if each follows a
         letter or digit: they are pieces of their own there, and words then
         repeat more often."""
-        if self.JOINED.search(text.decode("utf-8", "replace")):
+        signs = text.translate(self.SIGNS)
+        if signs.startswith(b".") or b".." in signs or b"!." in signs:
+            return text
+        if not all(char.decode("utf-8", "replace").isalnum() for char in set(self.AFTER_OTHER.findall(text))):
             return text
         return text.replace(b".", b" .").replace(b",", b" ,")
 
@@ -105,7 +113,6 @@ class TextVocabulary:
         lowered = [text.lower() for text in texts]
         whole = [not self.by_word or any(s in text for s in self.special) for text in lowered]
         words = [[] if direct else spaced_words(self._parted(text)) for text, direct in zip(lowered, whole)]
-        self.table.learn(words)
         get = self.table.__getitem__
         return [
             self._whole(text) if direct else b"".join(map(get, own))

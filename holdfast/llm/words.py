@@ -6,7 +6,7 @@ and split ASCII characters in C and leave every other character as it is.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, wraps
 from itertools import islice
 
@@ -61,27 +61,24 @@ def code_points(text: bytes) -> int:
 
 
 class WordTable(dict):
-    """Remembers a value per word; ``learn`` computes those of new words together.
+    """Computes a value per word when it is first looked up, and remembers it.
 
-    When the table would exceed ``size`` words, it forgets all but the half that
-    it learnt first, which has the frequent ones. So a worker's memory stays
-    bounded whatever the vocabulary.
+    A table that has ``size`` words forgets all but the half that it learnt
+    first, which has the frequent ones. So a worker's memory stays bounded
+    whatever the vocabulary.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable], size: int = 500_000):
+    def __init__(self, compute: Callable[[bytes], object], size: int = 500_000):
         super().__init__()
         self.compute = compute
         self.size = size
 
-    def learn(self, texts: list[list[bytes]]) -> None:
-        """Make sure that every word of ``texts`` is known."""
-        words = set().union(*texts)
-        new = [word for word in words if word not in self]
-        if len(self) + len(new) > self.size:
-            for word in list(islice(self, self.size // 2, None)):
-                del self[word]
-            new = [word for word in words if word not in self]
-        self.update(zip(new, self.compute(new)))
+    def __missing__(self, word: bytes) -> object:
+        if len(self) >= self.size:
+            for old in list(islice(self, self.size // 2, None)):
+                del self[old]
+        self[word] = value = self.compute(word)
+        return value
 
 
 #: Kinds of bytes for ``hash_words``: runs of a positive kind are words, signs stand alone.
