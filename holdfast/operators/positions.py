@@ -113,27 +113,30 @@ def combine_day_sums(day_sums: DataFrame) -> DataFrame:
     )
 
 
-def positions_from_day_sums(per_day: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """Daily positions from per-(symbol, purchase date) sums: running sums
-    along each symbol's purchase dates, each exploded to the day before the
+def position_stretches(per_day: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """One row per symbol and purchase date from per-(symbol, purchase date) sums:
+    the running sums, which hold from ``date`` to ``until``, the day before the
     next purchase (``as_of`` for the last)."""
     w = Window.partitionBy("symbol").orderBy("date")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     next_purchase = F.lead("date").over(w)
-    stretch_end = F.coalesce(F.date_sub(next_purchase, 1), _as_of_lit(as_of))
-    accumulated = per_day.select(
+    return per_day.select(
         "symbol",
         "date",
-        stretch_end.alias("_stretch_end"),
+        F.coalesce(F.date_sub(next_purchase, 1), _as_of_lit(as_of)).alias("until"),
         F.first("day_currency").over(running).alias("currency"),
         F.sum("units").over(running).cast("decimal(30,10)").alias("units"),
         F.sum("local_cost").over(running).cast("decimal(38,10)").alias("local_cost"),
         F.sum("base_cost").over(running).cast("decimal(38,10)").alias("base_cost"),
         F.sum("rate_weight").over(running).cast("decimal(38,10)").alias("rate_weight"),
     )
-    return accumulated.select(
+
+
+def positions_from_day_sums(per_day: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Daily positions from per-(symbol, purchase date) sums."""
+    return position_stretches(per_day, as_of).select(
         "symbol",
-        F.explode(F.sequence(F.col("date"), F.col("_stretch_end"))).alias("date"),
+        F.explode(F.sequence(F.col("date"), F.col("until"))).alias("date"),
         "currency",
         "units",
         "local_cost",

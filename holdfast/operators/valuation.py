@@ -21,7 +21,7 @@ from holdfast.operators.positions import daily_positions, unit_average
 # Rows of a dense rate table for one base currency grow with currencies x days
 # (about 180 ISO currencies x 365 days a year); below this many rows the table
 # is broadcast to the position rows, above it the join shuffles both sides.
-FX_BROADCAST_MAX_ROWS = 3_000_000
+FX_BROADCAST_MAX_ROWS = 300_000
 
 # Working type for money in profit arithmetic: 22 integer digits and 14
 # decimals, so sums and differences of two such values stay exact.
@@ -116,8 +116,8 @@ def daily_result(
     return fact_columns(valued)
 
 
-def fact_columns(valued: DataFrame) -> DataFrame:
-    """The fact's 14 columns from valued positions, money as decimal(20,10)."""
+def fact_columns(valued: DataFrame, *more: str) -> DataFrame:
+    """The fact's 14 columns from valued positions, money as decimal(20,10), and ``more``."""
     money = "decimal(20,10)"
     return valued.select(
         fact_date_id("date").alias("date_id"),
@@ -134,4 +134,5 @@ def fact_columns(valued: DataFrame) -> DataFrame:
         F.col("product_profit").cast(money).alias("product_profit"),
         F.col("currency_profit").cast(money).alias("currency_profit"),
         F.col("unrealized_total_profit").cast(money).alias("unrealized_total_profit"),
+        *more,
     )

@@ -6,7 +6,7 @@ column name. Money is ``decimal(20,10)`` and rates are ``decimal(38,19)``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -17,19 +17,12 @@ LAYERS = ("bronze", "silver", "gold")
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table: layer, name, schema and key columns.
-
-    ``partition_by`` names derived partition columns (``year`` of a date key)
-    used by the table store so an upsert only rewrites the partitions a batch
-    touches.
-    """
+    """A stored table: layer, name, schema and key columns."""
 
     layer: str
     name: str
     schema: T.StructType
     keys: tuple[str, ...]
-    partition_by: tuple[str, ...] = field(default=())
-    date_column: str | None = None
 
     def __post_init__(self) -> None:
         if self.layer not in LAYERS:
@@ -84,8 +77,6 @@ PRICES = TableSpec(
         ("volume", T.LongType()),
     ),
     ("symbol", "date"),
-    partition_by=("year",),
-    date_column="date",
 )
 TRADES = TableSpec(
     "silver",
@@ -115,8 +106,6 @@ FX_RATES = TableSpec(
         ("close", RATE),
     ),
     ("from_currency", "to_currency", "date"),
-    partition_by=("year",),
-    date_column="date",
 )
 DAILY_RESULT = TableSpec(
     "gold",
@@ -138,10 +127,11 @@ DAILY_RESULT = TableSpec(
         ("unrealized_total_profit", MONEY),
     ),
     ("symbol", "date"),
-    partition_by=("year",),
-    date_column="date",
 )
 
+#: Facts of days in a row that differ by date only, kept as the first of them.
+DAILY_RESULT_STRETCHES = replace(DAILY_RESULT, name="daily_result_stretches")
+
 QUOTE_BARS = TableSpec(
     "silver",
     "quote_bars",
@@ -156,8 +146,6 @@ QUOTE_BARS = TableSpec(
         ("ingest_date", D),
     ),
     ("symbol", "date"),
-    partition_by=("year",),
-    date_column="date",
 )
 FX_BARS = TableSpec(
     "silver",
@@ -173,8 +161,6 @@ FX_BARS = TableSpec(
         ("ingest_date", D),
     ),
     ("from_currency", "to_currency", "date"),
-    partition_by=("year",),
-    date_column="date",
 )
 POSITIONS = TableSpec(
     "gold",
@@ -189,8 +175,6 @@ POSITIONS = TableSpec(
         ("rate_weight", T.DecimalType(38, 10)),
     ),
     ("symbol", "date"),
-    partition_by=("year",),
-    date_column="date",
 )
 PURCHASE_QUARANTINE = TableSpec(
     "silver",

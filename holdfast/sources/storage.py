@@ -67,35 +67,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """Read a small marker file, or None when it does not exist."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    try:
-        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the files and folders in ``path``; none when it does not exist."""
     fs, hpath = _fs(spark, path)
     return [child.getPath().getName() for child in fs.listStatus(hpath)] if fs.exists(hpath) else []
-
-
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a new small file that appears under its name only when complete."""
-    fs, hpath = _fs(spark, path)
-    folder, name = path.rsplit("/", 1)
-    part = f"{folder}/_part-{name}-{uuid.uuid4().hex[:8]}"
-    write_text(spark, part, text)
-    if not fs.rename(_fs(spark, part)[1], hpath):
-        raise OSError(f"{path} exists already: another writer is merging into this table")

@@ -1,40 +1,29 @@
 """The keyed table store: stored silver and gold tables on Parquet.
 
-A table lives at ``<root>/<layer>/<name>``. Tables with a date key are
-partitioned by its year, so a merge reads and rewrites only the years a batch
-touches.
-
-A merge writes new folders and changes no file of the table. Only then does a
-small file under ``_versions`` name the folders that make up the new version.
-A merge that stops halfway therefore leaves the last version in place, and the
-next one starts from it. Merging is single-writer. Each stored row carries
-``id``, the hex hash of its key.
+A table lives at ``<root>/<layer>/<name>``. Every merge writes its rows to a new
+folder, with one partition per batch, and changes no file that is there already.
+Reading takes, for each key, the row of the latest batch. A folder counts once it
+has its ``_SUCCESS`` mark, so a merge that stops halfway loses nothing, and
+merging a batch again changes nothing. Merging is single-writer. Each stored row
+carries ``id``, the hex hash of its key.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from holdfast.functions.keys import hash_key
-from holdfast.operators.merge import reduce_batch, upsert
+from holdfast.operators.merge import reduce_batch
+from holdfast.operators.timeseries import latest_per_key
 from holdfast.schemas import TableSpec
-from holdfast.sources.storage import child_names, publish_text, read_text, remove_own_folder
+from holdfast.sources.storage import child_names, path_exists, write_text
 
-
-def _conform_keep(batch: DataFrame, spec: TableSpec, keep: list[str]) -> DataFrame:
-    """Declared columns, conformed to their types, plus the ordering columns."""
-    present = set(batch.columns)
-    cols = [
-        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in spec.schema.fields
-    ]
-    return batch.select(*cols, *keep)
+MARK = "_SUCCESS"
 
 
 class TableStore:
@@ -44,95 +33,73 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.hash_algo = hash_algo
-        # Folders that this store wrote, and those that no version needs after the next merge.
-        self._made: dict[str, set[str]] = {}
-        self._stale: dict[str, set[str]] = {}
 
     def path(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.relative_path}"
 
-    def _stored_schema(self, spec: TableSpec) -> T.StructType:
-        return T.StructType([T.StructField("id", T.StringType(), True), *spec.schema.fields])
+    def _merges(self, spec: TableSpec) -> list[str]:
+        """The folders of all finished merges."""
+        folders = [f"{self.path(spec)}/{name}" for name in child_names(self.spark, self.path(spec))]
+        return [folder for folder in folders if path_exists(self.spark, f"{folder}/{MARK}")]
 
-    def _version(self, spec: TableSpec) -> tuple[int, dict[str, str]]:
-        """Number of the newest version and its folder for each partition."""
-        names = child_names(self.spark, f"{self.path(spec)}/_versions")
-        number = max((int(name) for name in names if name.isdigit()), default=0)
-        text = read_text(self.spark, f"{self.path(spec)}/_versions/{number}") if number else None
-        return number, json.loads(text) if text else {}
+    def _batches(self, merges: list[str]) -> list[int]:
+        names = [name for folder in merges for name in child_names(self.spark, folder)]
+        return [int(name.partition("=")[2]) for name in names if name.startswith("_batch=")]
 
-    def exists(self, spec: TableSpec) -> bool:
-        return self._version(spec)[0] > 0
+    def last_batch(self, spec: TableSpec) -> int | None:
+        """Number of the table's latest batch."""
+        return max(self._batches(self._merges(spec)), default=None)
 
-    def _read_folders(self, spec: TableSpec, folders: list[str]) -> DataFrame:
-        schema = self._stored_schema(spec)
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path(spec)}/{f}" for f in folders])
+    def _read(self, spec: TableSpec, merges: list[str]) -> DataFrame:
+        own = [T.StructField("id", T.StringType()), *spec.schema.fields, T.StructField("_batch", T.LongType())]
+        if not merges:
+            return self.spark.createDataFrame([], T.StructType(own))
+        reader = self.spark.read.schema(T.StructType(own)).option("basePath", self.path(spec))
+        return reader.parquet(*merges)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The table's rows (``id`` first, then the declared columns); a table
         that does not exist yet reads as empty with its declared schema."""
-        return self._read_folders(spec, sorted(self._version(spec)[1].values()))
-
-    def _prepare(self, batch: DataFrame, spec: TableSpec, order_by) -> DataFrame:
-        orders = [order_by] if isinstance(order_by, str) else list(order_by or ())
-        extra = [c for c in orders if c not in spec.columns]
-        typed = _conform_keep(batch, spec, extra)
-        if not order_by:
-            reduced = typed.select(*spec.columns)
-        else:
-            reduced = reduce_batch(typed, list(spec.keys), order_by).select(*spec.columns)
-        return reduced.select(hash_key(reduced, spec.keys, self.hash_algo).alias("id"), *spec.columns)
-
-    def _with_partitions(self, df: DataFrame, spec: TableSpec) -> DataFrame:
-        if "year" in spec.partition_by:
-            df = df.withColumn("year", F.year(spec.date_column))
-        return df
+        merges = self._merges(spec)
+        rows = self._read(spec, merges)
+        if len(self._batches(merges)) > 1:
+            rows = latest_per_key(rows, ["id", *spec.keys], "_batch")
+        return rows.select("id", *spec.columns)
 
     def merge(
         self,
-        batch: DataFrame,
+        rows: DataFrame,
         spec: TableSpec,
         order_by: str | Sequence[str] | None = None,
         unique_keys: bool = False,
+        batch: Column | None = None,
     ) -> None:
-        """Upsert ``batch`` into the table: rows with a stored key are replaced
-        whole, new keys are inserted, nothing is deleted. Merging the same batch
-        again changes nothing. Repeated keys in the batch need ``order_by``
-        (the greatest value wins) and raise otherwise; ``unique_keys`` skips
-        that check for batches that hold one row per key by construction."""
-        number, folders = self._version(spec)
-        written = self._write(self._prepare(batch, spec, order_by), spec)
-        if not (order_by or unique_keys):
-            # Raises for a repeated key; the table still has its last version.
-            reduce_batch(self._read_folders(spec, list(written.values())), list(spec.keys), None)
-        known = [part for part in written if part in folders]
-        if known:
-            existing = self._read_folders(spec, [folders[part] for part in known])
-            rows = self._read_folders(spec, [written[part] for part in known])
-            written |= self._write(upsert(existing, rows, list(spec.keys), batch_is_reduced=True), spec)
-        publish_text(self.spark, f"{self.path(spec)}/_versions/{number + 1}", json.dumps(folders | written))
-        self._clean(spec, set((folders | written).values()))
-
-    def _write(self, rows: DataFrame, spec: TableSpec) -> dict[str, str]:
-        """Write rows to a new folder; return the folder of each partition."""
-        folder = f"data-{uuid.uuid4().hex[:12]}"
-        path = f"{self.path(spec)}/{folder}"
-        if not spec.partition_by:
-            rows.write.parquet(path)
-            parts = {"": folder}
-        else:
-            self._with_partitions(rows, spec).write.partitionBy(*spec.partition_by).parquet(path)
-            parts = {name: f"{folder}/{name}" for name in child_names(self.spark, path) if "=" in name}
-        self._made.setdefault(spec.name, set()).update(parts.values())
-        return parts
-
-    def _clean(self, spec: TableSpec, needed: set[str]) -> None:
-        """Delete what this store wrote and the last two versions do not need, so
-        that whoever reads the version before this one can finish."""
-        name = self.path(spec)
-        for folder in self._stale.get(name, set()) - needed:
-            remove_own_folder(self.spark, f"{name}/{folder}")
-            self._made[spec.name].discard(folder)
-        self._stale[name] = self._made[spec.name] - needed
+        """Upsert ``rows`` into the table: rows with a stored key are replaced
+        whole, new keys are inserted, nothing is deleted.
+
+        Without ``batch`` the rows are one batch, later than all before it.
+        ``batch`` numbers the rows' batches instead, so that many of them are
+        merged by one job, in any order; a table is merged either way, not both.
+        Keys repeated within a batch need ``order_by`` (the greatest value wins)
+        and raise otherwise; ``unique_keys`` skips that check for batches that
+        hold one row per key by construction.
+        """
+        merges = self._merges(spec)
+        number = F.lit(len(merges) + 1) if batch is None else batch
+        orders = [order_by] if isinstance(order_by, str) else list(order_by or ())
+        present = set(rows.columns)
+        typed = rows.select(
+            *[(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in spec.schema],
+            *[name for name in orders if name not in spec.columns],
+            number.cast("long").alias("_batch"),
+        )
+        keys = [*spec.keys, "_batch"]
+        if orders:
+            typed = reduce_batch(typed, keys, orders)
+        folder = f"{self.path(spec)}/_merge={uuid.uuid4().hex[:12]}"
+        written = typed.select(hash_key(typed, spec.keys, self.hash_algo).alias("id"), *spec.columns, "_batch")
+        unmarked = written.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        unmarked.partitionBy("_batch").parquet(folder)
+        if not (orders or unique_keys) and self._batches([folder]):
+            reduce_batch(self._read(spec, [folder]), keys, None)
+        write_text(self.spark, f"{folder}/{MARK}", "")

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 from datasets import trades_frame
+from pyspark.sql import functions as F
 
 from holdfast.operators.ledger import normalize_trades
 from holdfast.operators.merge import RepeatedKeyError
@@ -23,7 +24,7 @@ def amounts(store):
     return {r.symbol: int(r.amount) for r in store.read(TRADES).collect()}
 
 
-def test_stopped_merge_keeps_the_last_version(spark, monkeypatch):
+def test_stopped_merge_loses_no_row(spark, monkeypatch):
     root = run_folder(spark, "test-store")
     store = TableStore(spark, root)
     store.merge(trades_frame(spark, [lot("A"), lot("B")]), TRADES)
@@ -32,7 +33,7 @@ def test_stopped_merge_keeps_the_last_version(spark, monkeypatch):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch:
-        patch.setattr(tables, "publish_text", stop)
+        patch.setattr(tables, "write_text", stop)
         with pytest.raises(KeyboardInterrupt):
             store.merge(trades_frame(spark, [lot("A", 5), lot("C")]), TRADES)
     assert amounts(TableStore(spark, root)) == {"A": 1, "B": 1}
@@ -44,19 +45,25 @@ def test_stopped_merge_keeps_the_last_version(spark, monkeypatch):
     assert amounts(store) == {"A": 5, "B": 1, "C": 1}
 
 
-def test_merge_touches_only_the_years_of_its_batch(spark):
+def test_the_latest_batch_wins_whatever_the_order_of_merges(spark):
     store = TableStore(spark, run_folder(spark, "test-store"))
 
-    def facts(*days):
-        rows = [(dt.date.fromisoformat(day), "A", units) for day, units in days]
-        return spark.createDataFrame(rows, "date date, symbol string, number_owned int")
-
-    store.merge(facts(("2023-05-01", 1), ("2024-05-01", 1)), DAILY_RESULT, unique_keys=True)
-    before = store._version(DAILY_RESULT)[1]
-    store.merge(facts(("2024-05-01", 2), ("2025-05-01", 3)), DAILY_RESULT, unique_keys=True)
-    after = store._version(DAILY_RESULT)[1]
-    assert before["year=2023"] == after["year=2023"] and before["year=2024"] != after["year=2024"]
-    assert {r.date.year: int(r.number_owned) for r in store.read(DAILY_RESULT).collect()} == {2023: 1, 2024: 2, 2025: 3}
+    def merge(*rows):
+        rows = [(symbol, dt.date(2024, 1, day), units, batch) for symbol, day, units, batch in rows]
+        facts = spark.createDataFrame(rows, "symbol string, date date, number_owned int, batch int")
+        store.merge(facts, DAILY_RESULT, batch=F.col("batch"))
+        return {(r.symbol, r.date.day): r.number_owned and int(r.number_owned) for r in store.read(DAILY_RESULT).collect()}
+
+    assert store.last_batch(DAILY_RESULT) is None
+    assert merge(("A", 1, 1, 10), ("A", 1, 2, 20), ("B", 1, 3, 10)) == {("A", 1): 2, ("B", 1): 3}
+    both = {("A", 1): 2, ("B", 1): None, (None, 2): 5}
+    assert merge(("B", 1, None, 30), (None, 2, 5, 15)) == both
+    assert merge(("A", 1, 1, 10), ("B", 1, 3, 10)) == both
+    assert store.last_batch(DAILY_RESULT) == 30
+    assert merge() == both
+    with pytest.raises(RepeatedKeyError):
+        merge(("A", 1, 1, 40), ("A", 1, 2, 40))
+    assert store.last_batch(DAILY_RESULT) == 30
 
 
 def test_large_rates_and_half_even_rounding(spark):
