@@ -155,6 +155,24 @@ def daily_positions(trades: DataFrame, as_of: dt.date | str) -> DataFrame:
     return positions_from_day_sums(lot_day_sums(trades, as_of), as_of)
 
 
+def positions_on(trades: DataFrame, day: dt.date | str) -> DataFrame:
+    """The rows of :func:`daily_positions` for ``day`` alone: sums per symbol,
+    without expanding any day."""
+    first = F.min(F.struct("date", "day_currency"))["day_currency"]
+    return (
+        lot_day_sums(trades, day)
+        .groupBy("symbol")
+        .agg(
+            first.alias("currency"),
+            F.sum("units").cast("decimal(30,10)").alias("units"),
+            F.sum("local_cost").cast("decimal(38,10)").alias("local_cost"),
+            F.sum("base_cost").cast("decimal(38,10)").alias("base_cost"),
+            F.sum("rate_weight").cast("decimal(38,10)").alias("rate_weight"),
+        )
+        .withColumn("date", _as_of_lit(day))
+    )
+
+
 def average_costs(positions: DataFrame) -> DataFrame:
     """Unit-weighted averages per position row: buy price = base cost / units,
     purchase rate = rate weight / units; null when units are zero."""

@@ -96,7 +96,7 @@ def _from_first_close(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _expand_to_next(
+def expand_to_next(
     df: DataFrame,
     keys: Sequence[str],
     as_of: dt.date | str,
@@ -147,7 +147,7 @@ def date_spine(
     """
     started = _from_first_close(_bounded(bars, as_of), keys)
     own = [(c, F.lit(None).cast(bars.schema[c].dataType)) for c in value_columns]
-    return _expand_to_next(started, keys, as_of, carried=(), own_day=own)
+    return expand_to_next(started, keys, as_of, carried=(), own_day=own)
 
 
 def forward_fill(
@@ -198,7 +198,7 @@ def densify(
             volume_column, weekday_volume(F.col("date"), F.col(volume_column))
         )
         own.append((volume_column, F.lit(0).cast("bigint")))
-    return _expand_to_next(filled, keys, as_of, carried=list(filled_columns), own_day=own)
+    return expand_to_next(filled, keys, as_of, carried=list(filled_columns), own_day=own)
 
 
 def densify_quotes(quotes: DataFrame, as_of: dt.date | str) -> DataFrame:
@@ -227,6 +227,16 @@ def densify_closes(quotes: DataFrame, as_of: dt.date | str, keys: Sequence[str]
     return densify(bars, as_of, keys, ("close",))
 
 
+def closes_on(quotes: DataFrame, day: dt.date | str, keys: Sequence[str] = QUOTE_KEYS) -> DataFrame:
+    """The rows of :func:`densify_closes` for ``day`` alone: each series' last
+    close by then. Series without one do not appear."""
+    cols = [*keys, "date", "close", "ingest_date"]
+    bars = latest_per_key(_bounded(_with_ingest(quotes), day).select(*cols), [*keys, "date"], "ingest_date")
+    last = F.max(F.struct("date", "close")).alias("_last")
+    closes = bars.where(F.col("close").isNotNull()).groupBy(*keys).agg(last)
+    return closes.select(*keys, _date_lit(day).alias("date"), F.col("_last.close").alias("close"))
+
+
 def densify_fx(fx_quotes: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Gap-free daily OHLC per currency pair from raw deliveries."""
     bars = latest_fx_per_day(_bounded(_with_ingest(fx_quotes), as_of))

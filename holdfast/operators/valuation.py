@@ -110,10 +110,15 @@ def daily_result(
     ``prices`` and ``fx_rates`` are dense daily series (see
     :func:`holdfast.operators.timeseries.densify_quotes` and ``densify_fx``).
     """
-    positions = daily_positions(trades, as_of)
+    return value_positions(daily_positions(trades, as_of), prices, fx_rates, base, broadcast_rates)
+
+
+def value_positions(
+    positions: DataFrame, prices: DataFrame, fx_rates: DataFrame, base: str = "EUR", broadcast_rates: bool | None = None
+) -> DataFrame:
+    """The fact rows of ``positions``."""
     with_rates = attach_fx(positions, fx_rates, base, broadcast=broadcast_rates)
-    valued = profit_decomposition(attach_price(with_rates, prices))
-    return fact_columns(valued)
+    return fact_columns(profit_decomposition(attach_price(with_rates, prices)))
 
 
 def fact_columns(valued: DataFrame, *more: str) -> DataFrame:

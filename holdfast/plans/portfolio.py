@@ -55,8 +55,15 @@ def daily_positions(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_
     return pos.daily_positions(read_input(spark, data_dir, "trades"), as_of)
 
 
-def _facts(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
-    return daily_result(spark, data_dir, as_of)
+def current_facts(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    """The daily result of ``as_of`` alone, which is the latest fact date of every
+    held symbol. Sums lots and picks last closes; no day is expanded."""
+    return val.value_positions(
+        pos.positions_on(read_input(spark, data_dir, "trades"), as_of),
+        ts.closes_on(read_input(spark, data_dir, "quotes"), as_of),
+        ts.closes_on(read_input(spark, data_dir, "fx_quotes"), as_of, ts.FX_KEYS),
+        BASE_CURRENCY,
+    )
 
 
 def lot_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,59 +117,59 @@ def profit_decomposition(spark: SparkSession, data_dir: str, as_of: dt.date = RE
 
 def current_totals(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Portfolio value and profits on the latest fact date."""
-    return ms.current_totals(_facts(spark, data_dir, as_of))
+    return ms.current_totals(current_facts(spark, data_dir, as_of))
 
 
 def current_totals_by_symbol(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Value and profits per symbol on its latest fact date."""
-    return ms.current_totals_by_symbol(_facts(spark, data_dir, as_of))
+    return ms.current_totals_by_symbol(current_facts(spark, data_dir, as_of))
 
 
 def profit_over_time(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Portfolio profits per date, for the profit chart."""
-    return ms.profit_over_time(_facts(spark, data_dir, as_of))
+    return ms.profit_over_time(daily_result(spark, data_dir, as_of))
 
 
 def filter_by_instrument(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Facts of the ETF instruments."""
     instruments = read_input(spark, data_dir, "instruments")
-    kept = ms.filter_by_instrument(_facts(spark, data_dir, as_of), instruments, F.col("type") == "ETF")
+    kept = ms.filter_by_instrument(daily_result(spark, data_dir, as_of), instruments, F.col("type") == "ETF")
     return kept.select("symbol", "date", "total_value", "unrealized_total_profit")
 
 
 def order_results(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """The fact in presentation order: date descending, then symbol descending."""
-    facts = _facts(spark, data_dir, as_of)
+    facts = daily_result(spark, data_dir, as_of)
     return facts.select("date", "symbol", "total_value").orderBy(F.desc("date"), F.desc("symbol"))
 
 
 def forecast_horizon(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Twenty-year value of the portfolio at 5% and 7% a year."""
-    return fc.forecast_horizon(_facts(spark, data_dir, as_of))
+    return fc.forecast_horizon(current_facts(spark, data_dir, as_of))
 
 
 def forecast_horizon_cagr(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Twenty-year value at the rounded pooled five-year growth rate."""
-    return fc.forecast_horizon_cagr(_facts(spark, data_dir, as_of), dense_closes(spark, data_dir, as_of))
+    return fc.forecast_horizon_cagr(current_facts(spark, data_dir, as_of), dense_closes(spark, data_dir, as_of))
 
 
 def forecast_curve(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Daily forecast after the last fact date at 5% and 7% a year."""
     calendar = cal.dim_date(spark, as_of)
-    return fc.forecast_curve(_facts(spark, data_dir, as_of), calendar)
+    return fc.forecast_curve(current_facts(spark, data_dir, as_of), calendar)
 
 
 def forecast_curve_cagr(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Daily forecast after the last fact date at the rounded pooled rate."""
     calendar = cal.dim_date(spark, as_of)
     return fc.forecast_curve_cagr(
-        _facts(spark, data_dir, as_of), dense_closes(spark, data_dir, as_of), calendar
+        current_facts(spark, data_dir, as_of), dense_closes(spark, data_dir, as_of), calendar
     )
 
 
 def future_value_by_symbol(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Twenty-year forecasts per symbol at 5%, 7% and the pooled rate."""
-    return fc.future_value_by_symbol(_facts(spark, data_dir, as_of), dense_closes(spark, data_dir, as_of))
+    return fc.future_value_by_symbol(current_facts(spark, data_dir, as_of), dense_closes(spark, data_dir, as_of))
 
 
 def date_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +179,7 @@ def date_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_measures_snapshot(spark: SparkSession, data_dir: str, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """Every scalar report measure of the whole portfolio in one row."""
-    facts = _facts(spark, data_dir, as_of)
+    facts = current_facts(spark, data_dir, as_of)
     prices = dense_closes(spark, data_dir, as_of)
     bounds = ms.boundary_values(prices).select(F.struct("*")).scalar()
     back = ms.lookback_values(prices).select(F.struct("*")).scalar()

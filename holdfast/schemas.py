@@ -147,6 +147,19 @@ QUOTE_BARS = TableSpec(
     ),
     ("symbol", "date"),
 )
+PRICE_VERSIONS = TableSpec(
+    "silver",
+    "price_versions",
+    T.StructType(
+        [
+            *QUOTE_BARS.schema.fields[:7],
+            T.StructField("valid_from", D),
+            T.StructField("valid_to", D),
+            T.StructField("is_current", T.BooleanType()),
+        ]
+    ),
+    ("symbol", "date", "valid_from"),
+)
 FX_BARS = TableSpec(
     "silver",
     "fx_bars",
