@@ -130,6 +130,20 @@ DAILY_RESULT = TableSpec(
 )
 
 #: Facts of days in a row that differ by date only, kept as the first of them.
+# Outcome of each day's provider requests.
+DAILY_RUNS = TableSpec(
+    "bronze",
+    "daily_runs",
+    _schema(
+        ("ingest_date", D),
+        ("requests", T.LongType()),
+        ("ok", T.LongType()),
+        ("failed", T.LongType()),
+        ("run_failed", T.BooleanType()),
+    ),
+    ("ingest_date",),
+)
+
 DAILY_RESULT_STRETCHES = replace(DAILY_RESULT, name="daily_result_stretches")
 
 QUOTE_BARS = TableSpec(
