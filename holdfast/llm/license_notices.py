@@ -3,12 +3,17 @@
 A notice with at most ``k`` errors, cut into ``k + 1`` pieces, has one piece
 without an error. The pieces of all notices are looked up together; around each
 find, a pattern that allows ``k`` errors confirms the notice and says where it
-starts and ends. Plain phrases (``PHRASES``) are matched word by word besides.
+starts and ends. Line breaks with their indents and comment marks count as one
+space. SPDX identifiers have to be exact, and plain phrases (``PHRASES``) are
+matched word by word besides.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_right
 from functools import lru_cache
+from itertools import accumulate
 
 import ahocorasick
 import pyarrow as pa
@@ -24,20 +29,14 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 #: Sentences that notices of a licence contain, by label.
 NOTICES = {
     "agpl": ["gnu affero general public license"],
-    "apache": ["licensed under the apache license, version 2.0", "spdx-license-identifier: apache-2.0"],
-    "bsd": [
-        "redistribution and use in source and binary forms, with or without modification",
-        "spdx-license-identifier: bsd-3-clause",
-    ],
+    "apache": ["licensed under the apache license, version 2.0"],
+    "bsd": ["redistribution and use in source and binary forms, with or without modification"],
     "cc-by": ["licensed under cc by 4.0", "creative commons attribution 4.0 international"],
     "cc-by-nc": ["licensed under cc by-nc 4.0", "creative commons attribution-noncommercial"],
     "cc-by-sa": ["licensed under cc by-sa 4.0", "creative commons attribution-sharealike"],
-    "gpl": ["gnu general public license, version 3", "spdx-license-identifier: gpl-3.0"],
+    "gpl": ["gnu general public license, version 3"],
     "lgpl": ["gnu lesser general public license"],
-    "mit": [
-        "permission is hereby granted, free of charge, to any person obtaining a copy",
-        "spdx-license-identifier: mit",
-    ],
+    "mit": ["permission is hereby granted, free of charge, to any person obtaining a copy"],
     "mpl": ["subject to the terms of the mozilla public license"],
     "reserved": ["all rights reserved"],
 }
@@ -45,6 +44,18 @@ NOTICES = {
 #: One error is allowed for so many characters of a notice.
 CHARS_PER_ERROR = 14
 
+#: White space other than a single space, with the comment marks that start a line.
+GAP = re.compile(r"[^\S\n]*+\n(?:\s*+[*#/;%!>-]++(?=\s))*+\s*+|[^\S\n ]\s*+| \s++")
+
+#: An SPDX line: one identifier or several joined by "or" and "and".
+_ID = r"\(*+[a-z0-9][a-z0-9.+-]*+\)*+"
+SPDX = re.compile(rf"spdx-license-identifier: ?({_ID}(?: (?:or|and) {_ID})*+)")
+SPDX_ID = re.compile(r"(?<![a-z0-9.+-])(?!(?:or|and)\b)[a-z0-9][a-z0-9.+-]*+")
+#: Identifiers that are versions of a licence in ``NOTICES``; others are labels themselves.
+SPDX_FAMILY = re.compile(
+    r"(agpl|apache|bsd|cc-by|cc-by-nc|cc-by-sa|gpl|lgpl|mit|mpl)(?:-[0-9]\.[0-9](?:\+|-only|-or-later)?|-[23]-clause)?"
+)
+
 
 class NoticeSearch:
     """Seeds and patterns of a set of notices."""
@@ -66,7 +77,19 @@ class NoticeSearch:
         self.seeds.make_automaton()
 
     def find(self, text: str) -> list[tuple[str, int, int, int]]:
-        """(label, start, end, errors) of every notice in lower-cased ``text``.
+        """(label, start, end, errors) of every notice in lower-cased ``text``."""
+        plain = GAP.sub(" ", text)
+        found = sorted(self.find_plain(plain) + spdx_labels(plain), key=lambda x: (x[1], x[2], x[0]))
+        if not found or len(plain) == len(text):
+            return found
+        gaps = [(gap.end(), gap.end() - gap.start() - 1) for gap in GAP.finditer(text)]
+        cut = [0, *accumulate(size for _, size in gaps)]
+        after = [end - total for (end, _), total in zip(gaps, cut[1:])]
+        place = lambda i: i + cut[bisect_right(after, i)]
+        return [(label, place(start), place(end - 1) + 1, errors) for label, start, end, errors in found]
+
+    def find_plain(self, text: str) -> list[tuple[str, int, int, int]]:
+        """Notices in a text whose gaps are single spaces.
 
         Seeds of one notice whose surroundings overlap are searched as one
         stretch, so a text full of seeds is still read once per notice.
@@ -89,7 +112,20 @@ class NoticeSearch:
             for start, end in own:
                 for match in pattern.finditer(text, start, min(end, len(text))):
                     found.append((label, match.start(), match.end(), sum(match.fuzzy_counts)))
-        return sorted(found, key=lambda x: (x[1], x[2], x[0]))
+        return found
+
+
+def spdx_labels(text: str) -> list[tuple[str, int, int, int]]:
+    """(label, start, end, 0) of every SPDX identifier in a text like that of ``find_plain``."""
+    if "spdx-license-identifier:" not in text:
+        return []
+    found = []
+    for line in SPDX.finditer(text):
+        for own in SPDX_ID.finditer(text, *line.span(1)):
+            name = own[0].rstrip(".-")
+            family = SPDX_FAMILY.fullmatch(name)
+            found.append((family[1] if family else name, own.start(), own.start() + len(name), 0))
+    return found
 
 
 @lru_cache(maxsize=1)

@@ -23,16 +23,17 @@ from pyspark.sql import functions as F
 _LOCAL = "[A-Za-z0-9._%+-]"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
-_CREDENTIAL = "(?i:password|passwd|pwd|secret|token|api[_-]{0,2}key)"
+#: A credential word that ends there: not "secretary", but "secretKey" and "SECRET_KEY".
+_CREDENTIAL = "(?i:password|passwd|pwd|secret|token|api[_-]{0,2}key)(?![a-z]|(?<=[A-Z])[A-Z])"
 #: Whatever is assigned to a name with a credential word, up to white space or a quote.
 _ASSIGNED = (
     rf"(?<![A-Za-z0-9+/_:=-])[A-Za-z0-9+/_:=-]*?{_CREDENTIAL}[A-Za-z0-9_-]{{0,20}}+"
-    r"[\"']?\x20{0,2}[:=]\x20{0,2}[\"']?[^\s\"']*[^\s\"'.,:;)]"
+    r"(?:[\"']?\x20{0,2}[:=]|\x20is:?(?=\x20))\x20{0,2}[\"']?[^\s\"']*[^\s\"'.,:;)]"
 )
-#: Long runs with a digit near their start, whole.
+#: Long runs with a digit, whole, and the name before them.
 _KEY = (
-    r"(?<![A-Za-z0-9_])(?=[A-Za-z_+/:=-]{0,40}[0-9])"
-    r"[A-Za-z0-9_-]{0,20}(?:[:=]\x20?)?[A-Za-z0-9+/_-]{12,}+"
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+(?:[:=]\x20?[A-Za-z+/_-]*+)?[0-9])"
+    r"(?:[A-Za-z0-9_-]{1,20}[:=]\x20?)?[A-Za-z0-9+/_-]{12,}+"
 )
 
 #: Patterns of the plain kinds. A match starts where a run of its characters or
@@ -63,35 +64,51 @@ NEEDED = {
 
 #: Characters before a span that count as its context.
 CONTEXT = 24
-CONTACT = r"(?i)\b(phone|tel|telephone|telefon|tfno|call|mobile|mobil|cell|fax|reach|contact|ruf|appel)"
-RECORD = r"(?i)\b(invoice|order|version|page|pages|isbn|total|since|until|date|item|no|nr|number|table|figure)\b"
-CREDENTIAL = r"(?i)(password|passwd|pwd|secret|token|api_?-?key|AKIA)"
-
-#: Made-up examples for training: kind, label, words before, format. ``#`` stands
-#: for a random digit, ``@`` for a random letter or digit, ``_`` for a lower-case letter.
-EXAMPLES = {
-    ("number", 1): (
+CONTACT = r"(?i)\b(phone|tel|telephone|telefon|tfno|call|mobile|mobil|cell|fax|reach|contact|ruf|appel|ssn|social security)"
+RECORD = r"(?i)\b(invoice|order|version|page|pages|isbn|total|since|until|date|item|no|nr|number|table|figure|population|about|doi|commit|revision|checksum|hash)\b"
+CREDENTIAL = rf"{_CREDENTIAL}|AKIA"
+#: A value that is named in a sentence, and one that only counts something.
+SPOKEN = r"\x20is:?\x20"
+COUNT = r"[:=]\x20*[\"']?[0-9]{1,6}$"
+
+#: Made-up examples for training: kind, label, words before, format. ``#`` stands for a
+#: random digit, ``@`` for a letter or digit, ``_`` for a lower-case letter, ``~`` for a hex digit.
+EXAMPLES = [
+    (
+        *("number", 1),
         ["call ", "phone: ", "tel. ", "mobile ", "fax ", "reach me at ", "contact ", "____ __ "],
         ["(###) ###-####", "###-###-####", "### ### ####", "0### ######", "0## ### ## ##", "###.###.####"],
     ),
-    ("number", 0): (
+    ("number", 1, ["ssn ", "SSN: ", "social security "], ["###-##-####"]),
+    (
+        *("number", 0),
         ["invoice ", "order ", "version ", "pages ", "isbn ", "total ", "since ", "____ __ "],
         ["20##-##-##", "##/##/20##", "########", "978-#-##-######-#", "#.##.####", "#### - ####", "#######.##"],
     ),
-    ("secret", 1): (
+    ("number", 0, ["population ", "about ", "total "], ["## ### ###", "# ### ###", "### ### ###", "########"]),
+    ("number", 0, ["see ", "doi ", "____ "], ["10.####/###", "10.####/#######.#######"]),
+    (
+        *("secret", 1),
         ["", "____ ", "use ", "login "],
         [
             *("password=@@@@@@@@@@@@@@@@", "api_key: @@@@@@@@@@@@@@@@@@@@", "AKIA@@@@@@@@@@@@@@@@", "token=@@@@@@@@@@@@@@"),
             *("password=______#", "passwd: ________", "pwd=____", "secret=_________________________"),
+            *("password=_", "a=b&token=_", "api-key = _", "token=_______"),
         ],
     ),
-    ("secret", 0): (
+    ("secret", 1, ["the ", "____ "], ["password is ______#", "password is ____#____#", "password is _#@@@@@", "token is @@@@#@@@@@@@@@@@@@"]),
+    (
+        *("secret", 0),
         ["", "____ ", "the ", "und "],
         ["____-20##-________", "________0####", "____/____/##/_____", "image_000###_____", "________________#", "##-____-_______"],
     ),
-}
+    ("secret", 0, ["", "____ ", "set "], ["max_token=####", "token_count: ###", "token: #", "secret_length=##", "token=#####"]),
+    ("secret", 0, ["", "the ", "____ "], ["password is ________", "secret is _____", "token is _______", "password is __"]),
+    ("secret", 0, ["commit ", "revision ", "checksum ", "hash "], ["~" * 12 + "#~~~", "~" * 39 + "#", "~" * 63 + "#"]),
+    ("secret", 0, ["doi 10.", "doi:10.", "doi.org/10."], ["####/_#####-0##-####-#", "####/_______", "####/########"]),
+]
 FEATURES = (
-    "kind length digits letters uppers separators luhn contact record credential mixed groups date grouped".split()
+    "kind length digits letters uppers separators luhn contact record credential mixed groups date grouped spoken count".split()
 )
 
 
@@ -169,6 +186,8 @@ def features(kind: Column, span: Column, before: Column) -> Column:
         F.size(F.split(span, "[^0-9]+")),
         matches(span, r"^(?:(?:19|20)[0-9]{2}[-./][0-9]{2}[-./][0-9]{2}|[0-9]{1,2}[-./][0-9]{1,2}[-./](?:19|20)[0-9]{2})"),
         matches(span, r"^\(?0?[0-9]{2,3}\)?[ .-][0-9]{3}"),
+        matches(span, SPOKEN),
+        matches(span, COUNT),
     ]
     return F.array(*(value.cast("double") for value in values))
 
@@ -183,16 +202,17 @@ def training_examples(spark: SparkSession, rows: int) -> DataFrame:
                 F.array(*map(F.lit, words)).alias("words"),
                 F.array(*map(F.lit, formats)).alias("formats"),
             )
-            for (kind, label), (words, formats) in EXAMPLES.items()
+            for kind, label, words, formats in EXAMPLES
         )
     )
     draw = lambda seed, size: F.pmod(F.xxhash64("id", *seed), size).cast("int")
-    letters = "abcdefghijklmnopqrstuvwxyz0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    letters = "ghijklmnopqrstuvwxyzabcdef0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
     def fill(pattern: Column, seed: int) -> Column:
         def sign(c: Column, i: Column) -> Column:
             pick = lambda first, size: F.substring(F.lit(letters), draw((i, F.lit(seed)), F.lit(size)) + first, F.lit(1))
-            return F.when(c == "#", pick(27, 10)).when(c == "@", pick(1, 62)).when(c == "_", pick(1, 26)).otherwise(c)
+            drawn = F.when(c == "#", pick(27, 10)).when(c == "@", pick(1, 62)).when(c == "_", pick(1, 26))
+            return drawn.when(c == "~", pick(21, 16)).otherwise(c)
 
         return F.array_join(F.transform(F.split(pattern, ""), sign), "")
 
@@ -226,7 +246,7 @@ class CandidateModel:
     from which on at least ``precision`` of its examples are personal data.
     """
 
-    def __init__(self, spark: SparkSession, rows: int = 2000, trees: int = 10, precision: float = 0.98):
+    def __init__(self, spark: SparkSession, rows: int = 4000, trees: int = 20, precision: float = 0.98):
         examples = training_examples(spark, rows).withColumn("values", features(F.col("kind"), F.col("span"), F.col("before")))
         examples = examples.withColumn("features", array_to_vector("values"))
         boosting = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.3, seed=1)

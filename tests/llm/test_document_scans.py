@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.decontamination import find_contamination, remove_contamination
 from holdfast.llm.fertility import fertility_verdicts
-from holdfast.llm.license_notices import scan_licenses
+from holdfast.llm.license_notices import CHARS_PER_ERROR, NOTICES, NoticeSearch, scan_licenses
 from holdfast.llm.queries import table
 from holdfast.llm.vocabularies import tokenizer_file
 
@@ -127,3 +127,39 @@ def test_license_phrases_and_notices(spark):
     assert rows[1][notice.start : notice.end] == "GNU General Publik License, versiom 3"
     assert found[2].labels == "gpl" and found[3].labels == "mit"
     assert found[5].labels == "" and found[5].score == 0
+
+
+def test_notices_in_comments_and_spdx_lines(spark):
+    rows = [
+        "/*\n * Redistribution and use in source\n *  and binary forms, with or without\n *\n * modification, are fine */",
+        "# Licensed under the Apache\r\n#    License, Version 2.0 (the",
+        "x\t\n  // Permission is hereby granted, free\n  // of charge, to any person  obtaining\n  // a copy of",
+        "// SPDX-License-Identifier: ISC\n",
+        "SPDX-License-Identifier: (MIT OR Apache-2.0).\nand more",
+        "spdx-license-identifier:\tGPL-3.0-or-later WITH an exception",
+        "SPDX-License-Identifier: ",
+        " \n" * 50_000 + "-" * 50_000 + "\n" + "-" * 50_000,
+    ]
+    found = {r.doc_id: r for r in scan_licenses(documents(spark, rows)).collect()}
+    assert [found[i].labels for i in range(len(rows))] == ["bsd", "apache", "mit", "isc", "apache,mit", "gpl", "", ""]
+    cut = lambda i: [rows[i][n.start : n.end] for n in found[i].notices]
+    assert cut(0) == [rows[0][6 : rows[0].index(", are")]]
+    assert cut(1) == ["Licensed under the Apache\r\n#    License, Version 2.0"]
+    assert cut(2)[0].startswith("Permission") and cut(2)[0].endswith("a copy")
+    assert cut(4) == ["MIT", "Apache-2.0"]
+
+
+def test_seeds_miss_no_notice():
+    rng = random.Random(5)
+    search = NoticeSearch(NOTICES, CHARS_PER_ERROR)
+    for _ in range(300):
+        # Notices with made-up typing errors between made-up words.
+        text = prose(rng, 8).lower()
+        for notice in rng.sample(sum(NOTICES.values(), []), 2):
+            signs = list(notice)
+            for _ in range(rng.randrange(7)):
+                signs[rng.randrange(len(signs))] = rng.choice(["", "x", "e ", "."])
+            text += " " + "".join(signs) + " " + prose(rng, 5).lower()
+        text = " ".join(text.split())
+        plain = {label for label, pattern, *_ in search.patterns if pattern.search(text)}
+        assert {label for label, *_ in search.find_plain(text)} == plain

@@ -98,3 +98,31 @@ def test_long_keys_are_one_candidate(spark):
     key = "b7Db7aA4a5" * 100
     found = documents(spark, [f"x {key} y"]).select(find_spans(F.col("text"), GENERATORS["secret"], NEEDED["secret"]))
     assert [(s.start, s.end) for s in found.first()[0]] == [(2, 1002)]
+
+
+def test_prose_and_settings_stay(spark, model):
+    harmless = [
+        "Secretary: John opened the meeting.",
+        "SECRETARY: Joan closed it.",
+        "Tokenization: a first step.",
+        "tokens: 512",
+        "max_tokens=4096 and token_count: 77",
+        "a population of 12 345 678 in all",
+        "see doi 10.1038/s41586-020-2649-2 for more",
+        "commit 3f2a9c1e7b60d4f8a1c29e5b7d3f60a8c4e1b295",
+        "The password is required.",
+    ]
+    # Made-up secrets.
+    private = [
+        "The password is hunter2hunter2.",
+        "SSN 078-05-1120",
+        "secretKey=f00Bar7Baz and",
+        "DB_SECRET: correct7horse",
+        "x " + "abcdefghij" * 6 + "7Kd93hXz81LmQpR5 y",
+    ]
+    clean = redact(find_personal_data(documents(spark, harmless + private), model)).orderBy("doc_id").collect()
+    clean = [r.text for r in clean]
+    assert clean[: len(harmless)] == harmless
+    assert ["<" in text for text in clean[len(harmless) : -1]] == [True] * 4
+    [key] = documents(spark, private[-1:]).select(find_spans(F.col("text"), GENERATORS["secret"], NEEDED["secret"])).first()[0]
+    assert key.span == private[-1][2:-2]
