@@ -136,13 +136,14 @@ class Benchmark:
     """Test items and, once a worker has asked for it, their automaton."""
 
     def __init__(self, items: DataFrame, window: int):
-        rows = items.select(F.col("item_id").cast("string"), "text").collect()
+        items = items.select(F.col("item_id").cast("string"), F.coalesce("text", F.lit("")))
+        size = items.agg(F.sum(F.octet_length(items[1]) + F.coalesce(F.octet_length(items[0]), F.lit(0)))).first()[0]
+        if (size or 0) > MAX_ITEM_BYTES:
+            raise ValueError(f"{size} bytes of test items; run parts of under {MAX_ITEM_BYTES} in turn")
+        rows = items.collect()
         self.ids = [row[0] for row in rows]
-        self.texts = [(row[1] or "").encode() for row in rows]
+        self.texts = [row[1].encode() for row in rows]
         self.window = window
-        size = sum(map(len, self.texts))
-        if size > MAX_ITEM_BYTES:
-            raise ValueError(f"{size} bytes of test items; run parts of under {MAX_ITEM_BYTES} in turn")
 
     @cached_property
     def automaton(self) -> ItemAutomaton:

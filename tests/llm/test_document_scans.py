@@ -5,9 +5,11 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from corpus import documents, prose, texts
 from pyspark.sql import functions as F
 
+from holdfast.llm import decontamination
 from holdfast.llm.decontamination import find_contamination, remove_contamination
 from holdfast.llm.fertility import fertility_verdicts
 from holdfast.llm.license_notices import CHARS_PER_ERROR, NOTICES, NoticeSearch, scan_licenses
@@ -101,6 +103,14 @@ def test_contamination_and_its_removal(spark):
     assert find_contamination(docs.limit(0), table).count() == 0
 
 
+def test_too_many_benchmark_items_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_ITEM_BYTES", 10)
+    items = lambda text: spark.createDataFrame([("a", text), (None, None)], "item_id string, text string")
+    assert find_contamination(documents(spark, ["x"]), items("é" * 4)).count() == 1
+    with pytest.raises(ValueError, match="11 bytes"):
+        find_contamination(documents(spark, ["x"]), items("é" * 5))
+
+
 def test_license_phrases_and_notices(spark):
     rows = texts()
     rows[0] = "Apache-License mit LICENSE license MIT license. " + rows[0]
