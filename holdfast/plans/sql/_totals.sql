@@ -5,7 +5,7 @@ totals AS (
         CAST(sum(product_profit) AS DECIMAL(38, 10)) AS product_profit,
         CAST(sum(currency_profit) AS DECIMAL(38, 10)) AS currency_profit,
         CAST(sum(unrealized_total_profit) AS DECIMAL(38, 10)) AS unrealized_total_profit
-    FROM daily_result WHERE date = (SELECT max(date) FROM daily_result)
+    FROM facts WHERE date = (SELECT max(date) FROM facts)
     GROUP BY date
 ),
 symbol_totals AS (
@@ -14,7 +14,7 @@ symbol_totals AS (
         CAST(f.product_profit AS DECIMAL(38, 10)) AS product_profit,
         CAST(f.currency_profit AS DECIMAL(38, 10)) AS currency_profit,
         CAST(f.unrealized_total_profit AS DECIMAL(38, 10)) AS unrealized_total_profit
-    FROM daily_result f
-    JOIN (SELECT symbol, max(date) AS date FROM daily_result GROUP BY symbol) m
+    FROM facts f
+    JOIN (SELECT symbol, max(date) AS date FROM facts GROUP BY symbol) m
         ON m.symbol = f.symbol AND m.date = f.date
 ),
