@@ -181,3 +181,11 @@ def test_trailing_window_bounds(spark):
     df = spark.createDataFrame([(D("2019-01-09"),), (D("2019-01-10"),), (D("2024-01-09"),)], "date date")
     kept = [r.date for r in ts.trailing_window(df, D("2024-01-09")).collect()]
     assert kept == [D("2019-01-10"), D("2024-01-09")]
+
+
+def test_lots_of_one_file_are_expanded_by_many_tasks(spark):
+    lots = trades_df(spark, [("A", "2024-01-01", 10 + i, 1, 1, "EUR", 1, "b") for i in range(40)]).coalesce(1)
+    days = pos.expand_lot_days(lots, D("2024-01-03"))
+    assert days.count() == 120
+    per_task = days.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) >= spark.sparkContext.defaultParallelism
