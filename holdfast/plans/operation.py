@@ -17,7 +17,7 @@ from holdfast.operators import responses as rs
 from holdfast.operators import timeseries as ts
 from holdfast.operators import valuation as val
 from holdfast.plans import BASE_CURRENCY
-from holdfast.plans.refresh import dense_fx_batch, dense_price_batch
+from holdfast.plans.refresh import days_together, dense_fx_batch, dense_price_batch
 from holdfast.schemas import DAILY_RESULT, DAILY_RUNS, FX_RATES, PRICES
 from holdfast.sources import landing, payloads
 from holdfast.sources.inputs import read_input
@@ -84,7 +84,7 @@ def merge_payload_files(store: TableStore, root: str) -> None:
         bars = ts.latest_per_key(flatten(documents, ("ingest_date", "source_file")), [*keys, "date"], "source_file")
         volume = "volume" if "volume" in spec.columns else None
         dense = ts.densify(bars, F.col("ingest_date"), keys, ts.PRICE_COLUMNS, volume_column=volume)
-        store.merge(dense, spec, unique_keys=True, batch=calendar_date_id("ingest_date"))
+        store.merge(days_together(dense), spec, unique_keys=True, batch=calendar_date_id("ingest_date"))
 
 
 def silver_from_landing_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
