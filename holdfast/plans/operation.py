@@ -43,10 +43,11 @@ def run_pending_days(store: TableStore, responses: DataFrame, trades: DataFrame)
 
     finished = store.last_batch(DAILY_RESULT) or 0
     good = store.read(DAILY_RUNS).where(~F.col("run_failed") & (number > finished)).select("ingest_date")
-    last = good.agg(F.max("ingest_date")).first()[0]
-    if last is None:
+    days = [row.ingest_date for row in good.collect()]
+    if not days:
         return
-    landed = landing.read_landing(store.spark, root).join(good, "ingest_date", "left_semi")
+    last = max(days)
+    landed = landing.read_landing(store.spark, root).where(F.col("ingest_date").isin(days))
     day = F.col("ingest_date")
     store.merge(dense_price_batch(landed, day, by_day=True), PRICES, unique_keys=True, batch=number)
     store.merge(dense_fx_batch(landed, day, by_day=True), FX_RATES, unique_keys=True, batch=number)
