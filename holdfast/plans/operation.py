silver_from_landing_files: shuffle bars once and leave ids out

Symptom: silver_from_landing_files moved the same bars through shuffle after shuffle, and spent most of the last one on row ids that nobody reads.
Evidence: On 14,436 responses it shuffled 456 MB in 8 exchanges and took 13,909 CPU seconds a GB. Bars were shuffled by series, day and date and then again by series and day; finding each key's latest batch moved 175 MB, each row with its hex id.
Fix: Bars are dealt out by landing day and series once, which serves both resolving and filling them. TableStore.read can leave out the id, which follows from the key.
Effect: at 1 GB of input CPU 1346 -> 1266 s, shuffle 5.24 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 3.65 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6344 -> 4963 s, shuffle 32.48 -> 18.34 GB, spill 0.00 -> 0.00 GB, read 26.23 -> 21.77 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 605 -> 605 MB; with hot keys, at 1 GB of input CPU 1338 -> 1139 s, shuffle 4.54 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 3.17 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -82,7 +82,9 @@ def merge_payload_files(store: TableStore, root: str) -> None:
         documents = scan(store.spark, f"{root}/{category}", since).where(F.size("series") > 0)
         documents = documents.withColumn("ingest_date", payloads.payload_day(F.col("source_file")))
         keys = ["ingest_date", *keys]
-        bars = ts.latest_per_key(flatten(documents, ("ingest_date", "source_file")), [*keys, "date"], "source_file")
+        # Filling needs a series' day in one task anyway, so one shuffle serves both steps.
+        bars = flatten(documents, ("ingest_date", "source_file")).repartition(*keys)
+        bars = ts.latest_per_key(bars, [*keys, "date"], "source_file")
         volume = "volume" if "volume" in spec.columns else None
         dense = ts.densify(bars, F.col("ingest_date"), keys, ts.PRICE_COLUMNS, volume_column=volume)
         store.merge(days_together(dense), spec, unique_keys=True, batch=calendar_date_id("ingest_date"))
@@ -101,6 +103,7 @@ def silver_from_landing_files(spark: SparkSession, data_dir: str, folder: str |
         values = [F.col(name).cast("decimal(38,19)").alias(name) for name in ts.PRICE_COLUMNS]
         return table.select(F.lit(category).alias("category"), series.alias("series"), "date", *values, volume)
 
-    prices = rows(store.read(PRICES), rs.PRICE_CATEGORY, F.col("symbol"), F.col("volume"))
+    prices = rows(store.read(PRICES, with_id=False), rs.PRICE_CATEGORY, F.col("symbol"), F.col("volume"))
     pair = F.concat_ws("_", *ts.FX_KEYS)
-    return prices.unionByName(rows(store.read(FX_RATES), rs.FX_CATEGORY, pair, F.lit(None).cast("long").alias("volume")))
+    rates = rows(store.read(FX_RATES, with_id=False), rs.FX_CATEGORY, pair, F.lit(None).cast("long").alias("volume"))
+    return prices.unionByName(rates)

@@ -57,14 +57,19 @@ class TableStore:
         reader = self.spark.read.schema(T.StructType(own)).option("basePath", self.path(spec))
         return reader.parquet(*merges)
 
-    def read(self, spec: TableSpec) -> DataFrame:
+    def read(self, spec: TableSpec, with_id: bool = True) -> DataFrame:
         """The table's rows (``id`` first, then the declared columns); a table
-        that does not exist yet reads as empty with its declared schema."""
+        that does not exist yet reads as empty with its declared schema.
+
+        ``id`` follows from the key. Without it the same rows are read, but far
+        less is moved to find the latest batch of each key.
+        """
         merges = self._merges(spec)
         rows = self._read(spec, merges)
+        ids = ["id"] if with_id else []
         if len(self._batches(merges)) > 1:
-            rows = latest_per_key(rows, ["id", *spec.keys], "_batch")
-        return rows.select("id", *spec.columns)
+            rows = latest_per_key(rows, [*ids, *spec.keys], "_batch", [*spec.columns, "_batch"])
+        return rows.select(*ids, *spec.columns)
 
     def merge(
         self,
