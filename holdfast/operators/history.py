@@ -42,10 +42,11 @@ def key_audit(name: str, rows: DataFrame, keys: Sequence[str], orphan: Column |
     whose rows differ, and the rows for which ``orphan`` holds (null without it). Keys
     and rows compare null-safe, text as it is stored.
     """
-    whole = F.struct(*rows.columns)
+    # Rows of one key can differ in the other columns only; the 0 is for tables without any.
+    values = F.struct(F.lit(0), *[column for column in rows.columns if column not in keys])
     has_null = reduce(or_, [F.col(key).isNull() for key in keys])
     by_key = rows.withColumn("_orphan", F.lit(False) if orphan is None else orphan).groupBy(*keys).agg(
-        F.count("*").alias("n"), F.min(whole).alias("least"), F.max(whole).alias("greatest"), F.count_if("_orphan").alias("orphans")
+        F.count("*").alias("n"), F.min(values).alias("least"), F.max(values).alias("greatest"), F.count_if("_orphan").alias("orphans")
     )
     total = lambda own: F.coalesce(F.sum(own), F.lit(0)).cast("long")
     orphans = F.lit(None).cast("long") if orphan is None else total("orphans")

@@ -1,6 +1,7 @@
 """Past states of revised prices against a recomputation from the deliveries known then."""
 
 import datetime as dt
+import re
 
 import pytest
 from datasets import quotes_frame, trades_frame
@@ -58,3 +59,19 @@ def test_versions_valid_on_a_day_are_the_latest_deliveries_by_then(spark, small_
         assert valid.count() == bars.count() > 0 and valid.exceptAll(bars).count() == 0
     again = performance.price_version_history(spark, small_dir, folder)
     assert again.count() == versions.count() and again.exceptAll(versions).count() == 0
+
+
+def test_audit_compares_the_rows_of_a_key_by_their_other_columns(spark):
+    """Invented rows: copies, rows that differ, and nulls in and outside the key."""
+    rows = [("A", 1, 5, None), ("A", 1, 5, None), ("B", 1, None, 2), ("B", 1, 2, None), (None, 1, 1, 1), (None, 1, 1, 1), ("A", None, 1, 1)]
+    audited = lambda rows: history.key_audit("t", spark.createDataFrame(rows, "symbol string, day int, x int, y int"), ["symbol", "day"], F.col("symbol").isNull())
+    assert [tuple(row) for row in audited(rows).collect()] == [("t", 7, 3, 3, 1, 2)]
+    assert [tuple(row) for row in audited([]).collect()] == [("t", 0, 0, 0, 0, 0)]
+    compared = re.findall(r"(?:min|max)\(struct\(([^)]*)", audited(rows)._jdf.queryExecution().optimizedPlan().toString())
+    assert compared and not any("symbol" in columns or "day" in columns for columns in compared)
+
+
+def test_audit_of_a_table_that_is_all_key(spark):
+    """Invented listings, one of them there twice."""
+    listings = spark.createDataFrame([("A", "X"), ("A", "X"), ("B", "Y")], "io string, exchange string")
+    assert [tuple(row) for row in history.key_audit("t", listings, ["io", "exchange"]).collect()] == [("t", 3, 0, 1, 0, None)]
